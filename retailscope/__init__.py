@@ -8,3 +8,14 @@ read a folder of Parquet tables.
 """
 
 __version__ = "0.1.0"
+
+# Python workers on a cluster may not have this package installed: ship the
+# code of its vectorised UDFs by value instead of by module reference.
+try:
+    import sys as _sys
+
+    from pyspark import cloudpickle as _cloudpickle
+
+    _cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+except (ImportError, AttributeError, ValueError):
+    pass

@@ -47,12 +47,16 @@ def ordinal_rank(
     rank_col: str = "rank",
     size_col: str | None = None,
     num_partitions: int | None = None,
+    max_groups: int | None = None,
 ) -> DataFrame:
     """Add a 1-based row number in the total order ``order_by`` within each group.
 
     ``order_by`` must make the order total (end it with a unique key) so that
     the result does not depend on partitioning.  ``size_col``, if given, gets
-    the number of rows in the row's group.
+    the number of rows in the row's group.  ``max_groups`` is a known upper
+    bound on the number of groups (for example the number of metrics); the
+    offset table then has at most partitions + max_groups rows and is
+    broadcast without being counted first.
     """
     spark = df.sparkSession
     n = num_partitions or shuffle_partitions(spark)
@@ -84,10 +88,12 @@ def ordinal_rank(
         stats = stats.withColumn(_SIZE, F.sum(_CNT).over(whole))
     stats = stats.drop(_CNT)
 
-    if groups:
-        small = stats.count() <= BROADCAST_ROW_LIMIT
-    else:
+    if not groups:
         small = True  # bounded by the number of range partitions
+    elif max_groups is not None and n + max_groups <= BROADCAST_ROW_LIMIT:
+        small = True  # groups are contiguous in range order: <= n + groups rows
+    else:
+        small = stats.count() <= BROADCAST_ROW_LIMIT
     right = F.broadcast(stats) if small else stats
     s = staged.alias("l")
     r = right.alias("r")
@@ -133,6 +139,7 @@ def exact_quantiles(
     probs: Sequence[float],
     group_by: Sequence[str] = (),
     tie_breaker: str | None = None,
+    max_groups: int | None = None,
 ) -> DataFrame:
     """Exact quantiles with linear interpolation at position p x (n - 1).
 
@@ -156,6 +163,7 @@ def exact_quantiles(
         groups,
         rank_col="__rk",
         size_col="__n",
+        max_groups=max_groups,
     )
     prob_arr = F.array(*[F.lit(float(p)) for p in probs])
     pos = F.col("prob") * (F.col("__n") - 1)
@@ -177,3 +185,55 @@ def exact_quantiles(
         lerp(F.col("__vlo"), F.col("__vhi"), t).alias("value"),
         "n",
     )
+
+
+def running_totals(
+    df: DataFrame,
+    order_by: Sequence[Column | str],
+    sum_cols: Sequence[str],
+    group_by: Sequence[str] = (),
+    prefix: str = "cum_",
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Inclusive running sums of ``sum_cols`` in the total order ``order_by`` within groups.
+
+    Same scheme as :func:`ordinal_rank`: range partitions pinned by a
+    checkpoint, running sums inside each (partition, group), then a prefix sum
+    of the per-partition totals added back.  A group larger than a task is
+    simply spread over several range partitions.
+    """
+    spark = df.sparkSession
+    n = num_partitions or shuffle_partitions(spark)
+    groups = list(group_by)
+    keys = [F.col(g) for g in groups] + [_as_col(c) for c in order_by]
+    staged = (
+        df.repartitionByRange(n, *keys)
+        .sortWithinPartitions(*keys)
+        .withColumn(_POS, F.monotonically_increasing_id())
+    )
+    staged = checkpoint(staged).withColumn(_PID, F.shiftright(F.col(_POS), 33))
+    w_local = Window.partitionBy(_PID, *groups).orderBy(_POS).rowsBetween(Window.unboundedPreceding, 0)
+    local = staged.select(
+        "*", *[F.sum(F.col(c)).over(w_local).alias(f"__loc_{c}") for c in sum_cols]
+    )
+    totals = staged.groupBy(_PID, *groups).agg(*[F.sum(F.col(c)).alias(f"__tot_{c}") for c in sum_cols])
+    if groups:
+        before = Window.partitionBy(*groups).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    else:
+        before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        _PID,
+        *groups,
+        *[F.sum(F.col(f"__tot_{c}")).over(before).alias(f"__off_{c}") for c in sum_cols],
+    )
+    small = (offsets.count() <= BROADCAST_ROW_LIMIT) if groups else True
+    right = (F.broadcast(offsets) if small else offsets).alias("r")
+    left = local.alias("l")
+    cond = F.col(f"l.{_PID}") == F.col(f"r.{_PID}")
+    for g in groups:
+        cond = cond & F.col(f"l.{g}").eqNullSafe(F.col(f"r.{g}"))
+    outs = [
+        (F.coalesce(F.col(f"r.__off_{c}"), F.lit(0)) + F.col(f"l.__loc_{c}")).alias(f"{prefix}{c}")
+        for c in sum_cols
+    ]
+    return left.join(right, cond, "inner").select(*[F.col(f"l.{c}") for c in df.columns], *outs)

@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from retailscope.functions.numeric import round_half_even
 from retailscope.operators.ranking import ordinal_rank, rank_bin
+from retailscope.session import checkpoint
 
 # The nine segments in rule order, first match wins.  Each rule is a tuple of
 # (segment name, recommended action, condition on scores r, f, m).
@@ -195,14 +196,38 @@ def clv_expr() -> Column:
     )
 
 
+def add_rank_scores(df: DataFrame, specs: dict[str, tuple[str, int]]) -> DataFrame:
+    """Several rank-quantile scores from one distributed sort.
+
+    ``specs`` maps a value column to (score column, k).  Values are unpivoted
+    to (metric, value, customer_id) rows and ranked within each metric in a
+    single range-partitioned pass; the scores are pivoted back per customer.
+    """
+    metrics = list(specs)
+    arr = F.array(
+        *[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics]
+    )
+    long = df.select("customer_id", F.explode(arr).alias("kv")).select("customer_id", "kv.metric", "kv.value")
+    ranked = ordinal_rank(
+        long, [F.col("value"), F.col("customer_id")], ["metric"], "__r", size_col="__n", max_groups=len(metrics)
+    )
+    score = None
+    for m, (_, k) in specs.items():
+        b = rank_bin("__r", "__n", k)
+        score = F.when(F.col("metric") == m, b) if score is None else score.when(F.col("metric") == m, b)
+    wide = ranked.withColumn("__s", score).groupBy("customer_id").agg(
+        *[F.max(F.when(F.col("metric") == m, F.col("__s"))).alias(col) for m, (col, _) in specs.items()]
+    )
+    return df.join(wide, "customer_id")
+
+
 def score_customers(rfm: DataFrame) -> DataFrame:
     """Scores, code, segment, lifetime value and tier for every customer."""
     edges = recency_edges(rfm)
-    scored = rfm.withColumn("r_score", value_quantile_score("recency", edges))
-    scored = add_rank_score(scored, "frequency", "f_score", 5)
-    scored = add_rank_score(scored, "monetary", "m_score", 5)
-    scored = scored.withColumn("clv", clv_expr())
-    scored = add_rank_score(scored, "clv", "tier_order", 4)
+    scored = rfm.withColumn("r_score", value_quantile_score("recency", edges)).withColumn("clv", clv_expr())
+    scored = add_rank_scores(
+        scored, {"frequency": ("f_score", 5), "monetary": ("m_score", 5), "clv": ("tier_order", 4)}
+    )
     tiers = F.array(*[F.lit(t) for t in CLV_TIERS])
     return scored.select(
         "customer_id",
@@ -223,8 +248,21 @@ def score_customers(rfm: DataFrame) -> DataFrame:
     )
 
 
+def reference_from_totals(totals: DataFrame) -> Column:
+    """Reference time from per-customer last purchases (same maximum as over lines)."""
+    return reference_literal(totals.select(F.col("last_ts").alias("invoice_date")))
+
+
+def customer_rfm(lines: DataFrame) -> DataFrame:
+    """Per customer recency, frequency, rounded monetary and home country.
+
+    The per-customer totals are materialised once; the reference time and the
+    recency edges are then read from them instead of rescanning the lines.
+    """
+    totals = checkpoint(customer_totals(lines))
+    return rfm_from_totals(totals, reference_from_totals(totals))
+
+
 def build_customer_table(lines: DataFrame) -> DataFrame:
     """Clean lines (copies allowed) to one scored, segmented, valued row per customer."""
-    ref = reference_literal(lines)
-    rfm = rfm_from_totals(customer_totals(lines), ref)
-    return score_customers(rfm)
+    return score_customers(customer_rfm(lines))

@@ -65,4 +65,9 @@ customers AS (
          (['Bronze', 'Silver', 'Gold', 'Platinum'])[CAST(CASE WHEN n_ <= 1 THEN 1 ELSE greatest(1, ceil((c_rank - 1) * 4 / (n_ - 1))) END AS BIGINT)] AS clv_tier,
          country
   FROM tiered
+),
+members AS (SELECT DISTINCT customer_id FROM clean WHERE country = 'Germany'),
+flagged AS (
+  SELECT c.*, m.customer_id IS NOT NULL AS in_market
+  FROM customers c LEFT JOIN members m ON c.customer_id = m.customer_id
 )

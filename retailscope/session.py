@@ -12,6 +12,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
@@ -49,7 +50,13 @@ def checkpoint(df: DataFrame) -> DataFrame:
     (sampled range partitioning), and to keep iterative plans short.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Keep the computed rows while the checkpoint files are written, so the
+    # write does not recompute the plan; drop them once the files exist.
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
