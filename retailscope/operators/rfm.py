@@ -171,10 +171,9 @@ def recency_edges(rfm: DataFrame, k: int = 5) -> list[float]:
 
 def value_quantile_score(col: str, edges: Sequence[float], k: int = 5) -> Column:
     """k minus the number of edges strictly below the value (low values score high)."""
-    below = [F.when(F.col(col) > F.lit(float(e)), 1).otherwise(0) for e in edges]
-    total = below[0]
-    for b in below[1:]:
-        total = total + b
+    total = F.lit(0)
+    for e in edges:
+        total = total + F.when(F.col(col) > F.lit(float(e)), 1).otherwise(0)
     return (F.lit(k) - total).cast("int")
 
 
