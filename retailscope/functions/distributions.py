@@ -13,6 +13,7 @@ import math
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType
 
 _EPS = 1e-15
 _TINY = 1e-300
@@ -73,13 +74,13 @@ def normal_two_sided(z: float) -> float:
     return min(1.0, math.erfc(z / math.sqrt(2.0)))
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def _t_pvalue(t: pd.Series, df: pd.Series) -> pd.Series:
     out = [student_t_two_sided(a, b) if pd.notna(a) and pd.notna(b) else None for a, b in zip(t, df)]
     return pd.Series(out, dtype="float64")
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def _z_pvalue(z: pd.Series) -> pd.Series:
     out = [normal_two_sided(a) if pd.notna(a) else None for a in z]
     return pd.Series(out, dtype="float64")

@@ -16,7 +16,10 @@ from retailscope.functions.numeric import pct, round_half_even, safe_ratio
 from retailscope.operators.ranking import exact_quantiles, ordinal_rank
 from retailscope.operators.rfm import SEGMENT_NAMES
 
-_ALL = Window.partitionBy()
+
+def _whole() -> Window:
+    """A window over all rows of a small, already aggregated frame."""
+    return Window.partitionBy()
 
 
 # ---------------------------------------------------------------- membership
@@ -142,7 +145,7 @@ def country_value_rank(
     w = Window.orderBy(F.desc("revenue_per_customer"), F.asc("country"))
     # One row per country: a few hundred rows at most, so one task is enough.
     ranked = values.withColumn("rank", F.row_number().over(w).cast("int"))
-    base = F.max(F.when(F.col("country") == F.lit(baseline), F.col("revenue_per_customer"))).over(_ALL)
+    base = F.max(F.when(F.col("country") == F.lit(baseline), F.col("revenue_per_customer"))).over(_whole())
     return (
         ranked.withColumn("__base", base)
         .filter((F.col("rank") <= n) | F.col("country").isin(market, baseline))
@@ -161,19 +164,26 @@ def country_value_rank(
     )
 
 
-def approx_country_customers(lines: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """HyperLogLog++ estimate of buyers per country and the exact clean line count.
+def approx_country_customers(lines: DataFrame, rsd: float = 0.02, exact_below: int = 1000) -> DataFrame:
+    """Buyers per country by HyperLogLog++ sketch, exact for small countries; exact line counts.
 
-    Exact counts are used where the estimate is below 1000 (HLL++ is exact
-    in practice there); the estimate never needs a shuffle of customer ids.
+    The sketch (relative standard error ``rsd``) needs no shuffle of customer
+    ids.  Countries whose estimate could be under ``exact_below`` are counted
+    exactly in a second pass restricted to those countries (a short list).
     """
-    return (
+    per = (
         lines.filter(F.col("country").isNotNull())
         .groupBy("country")
-        .agg(
-            F.approx_count_distinct("customer_id", rsd).alias("customers"),
-            F.count(F.lit(1)).alias("lines"),
-        )
+        .agg(F.approx_count_distinct("customer_id", rsd).alias("approx"), F.count(F.lit(1)).alias("lines"))
+    ).cache()
+    small = per.filter(F.col("approx") < F.lit(int(exact_below * (1 + 6 * rsd)) + 1)).select("country")
+    exact = (
+        lines.join(F.broadcast(small), "country", "left_semi")
+        .groupBy("country")
+        .agg(F.count_distinct("customer_id").alias("exact"))
+    )
+    return per.join(exact, "country", "left").select(
+        "country", F.coalesce("exact", "approx").cast("bigint").alias("customers"), "lines"
     )
 
 
@@ -305,8 +315,8 @@ def segment_mix_wide(flagged: DataFrame) -> DataFrame:
     counts = flagged.groupBy("segment").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("in_market")).alias("m")
     )
-    m_total = F.sum("m").over(_ALL)
-    g_total = F.sum("n").over(_ALL)
+    m_total = F.sum("m").over(_whole())
+    g_total = F.sum("n").over(_whole())
     return counts.select(
         "segment",
         F.when(F.col("m") > 0, F.col("m")).alias("market_count"),
@@ -361,7 +371,7 @@ def segment_mix_by_country(cust: DataFrame, members: DataFrame) -> DataFrame:
     seg = cust.select("customer_id", "segment")
     per = members.join(seg, "customer_id").groupBy("market", "segment").agg(F.count(F.lit(1)).alias("n"))
     glob = seg.groupBy("segment").agg(F.count(F.lit(1)).alias("g"))
-    glob = glob.select("segment", round_half_even(pct(F.col("g"), F.sum("g").over(_ALL)), 1).alias("global_pct"))
+    glob = glob.select("segment", round_half_even(pct(F.col("g"), F.sum("g").over(_whole())), 1).alias("global_pct"))
     total = F.sum("n").over(Window.partitionBy("market"))
     return per.join(F.broadcast(glob), "segment").select(
         "market",

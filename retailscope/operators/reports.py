@@ -28,7 +28,10 @@ LISTING_COLUMNS = (
     "clv_tier",
 )
 
-_ALL = Window.partitionBy()
+
+def _whole() -> Window:
+    """A window over all rows of a small, already aggregated frame."""
+    return Window.partitionBy()
 
 
 def filter_customers(
@@ -57,7 +60,7 @@ def filter_domain(cust: DataFrame) -> DataFrame:
 
 def segment_counts(sel: DataFrame) -> DataFrame:
     grouped = sel.groupBy("segment").agg(F.count(F.lit(1)).alias("customers"))
-    share = round_half_even(pct(F.col("customers"), F.sum("customers").over(_ALL)), 1)
+    share = round_half_even(pct(F.col("customers"), F.sum("customers").over(_whole())), 1)
     return (
         grouped.withColumn("pct", share)
         .withColumn(
@@ -82,7 +85,7 @@ def segment_summary(cust: DataFrame) -> DataFrame:
         "segment",
         "customers",
         *[round_half_even(c, 2).alias(c) for c in ("avg_recency", "avg_frequency", "avg_monetary", "revenue")],
-        round_half_even(pct(F.col("customers"), F.sum("customers").over(_ALL)), 1).alias("customer_pct"),
+        round_half_even(pct(F.col("customers"), F.sum("customers").over(_whole())), 1).alias("customer_pct"),
     ).orderBy(F.desc("customers"), "segment")
 
 
@@ -97,7 +100,7 @@ def segment_revenue(sel: DataFrame) -> DataFrame:
         round_half_even("revenue_raw", 2).alias("revenue"),
         round_half_even("avg_raw", 2).alias("avg_revenue"),
         "customers",
-        pct(F.col("revenue_raw"), F.sum("revenue_raw").over(_ALL)).alias("revenue_pct"),
+        pct(F.col("revenue_raw"), F.sum("revenue_raw").over(_whole())).alias("revenue_pct"),
     ).orderBy(F.desc("revenue"), "segment")
 
 
@@ -177,7 +180,7 @@ def clv_tier_summary(cust: DataFrame) -> DataFrame:
     )
     return (
         rounded.withColumn(
-            "revenue_pct", round_half_even(pct(F.col("revenue"), F.sum("revenue").over(_ALL)), 1)
+            "revenue_pct", round_half_even(pct(F.col("revenue"), F.sum("revenue").over(_whole())), 1)
         )
         .withColumn("__o", _tier_order())
         .orderBy("__o")
