@@ -6,6 +6,8 @@ surrounding whole-stage-codegen span.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,17 +36,20 @@ def shortest_decimal(col: Column | str, max_digits: int = 9) -> Column:
     """The shortest decimal (at most ``max_digits`` places) that reads back as the double.
 
     A price stored as the double nearest to 2.675 becomes exactly 2.675, which
-    is the value the shop typed.  Candidates are tried from 0 decimals upwards;
-    the first that converts back to the same double wins.
+    is the value the shop typed.  For k = 0, 1, ... the candidate is
+    m / 10^k with m = rint(price * 10^k); the first k whose candidate converts
+    back to the same double wins.  The search runs on doubles (typical prices
+    stop at k = 2) and only the winning branch builds a decimal.
     """
     c = F.col(col) if isinstance(col, str) else col
-    finite = F.when(~F.isnan(c), c)
-    wide = finite.try_cast(T.DecimalType(38, 12))
-    branches = []
-    for digits in range(max_digits + 1):
-        cand = F.round(wide, digits)
-        branches.append(F.when(cand.cast("double") == c, cand.try_cast(PRICE_DECIMAL)))
-    return F.coalesce(*branches, F.round(wide, max_digits).try_cast(PRICE_DECIMAL))
+    expr = None
+    for k in range(max_digits + 1):
+        scale = float(10**k)
+        m = F.rint(c * F.lit(scale))
+        found = (m / F.lit(scale)) == c
+        value = (m.try_cast(T.DecimalType(18, 0)) * F.lit(Decimal(1).scaleb(-k))).try_cast(PRICE_DECIMAL)
+        expr = F.when(found, value) if expr is None else expr.when(found, value)
+    return expr.otherwise(c.try_cast(PRICE_DECIMAL))
 
 
 def exact_line_total(quantity: Column | str, price: Column | str) -> Column:

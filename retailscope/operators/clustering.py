@@ -2,10 +2,11 @@
 
 * Features are z-scores with the population standard deviation (a constant
   column scores 0), computed from one aggregate; no log transform.
-* Fitting uses MLlib's distributed k-means, restarted with several seeds; the
-  fit with the lowest within-cluster sum of squares is kept.  A few exact Lloyd
-  steps on the DataFrame then make every customer's cluster the one whose
-  *mean* is nearest, and clusters are numbered by ascending mean spend.
+* Fitting runs several k-means restarts side by side (k-means++ seeding, then
+  Lloyd iterations to convergence), one aggregate per step for all restarts;
+  the run with the lowest within-cluster sum of squares is kept, so every
+  customer ends in the cluster of the nearest mean.  Clusters are numbered by
+  ascending mean spend.
 * Silhouette uses plain Euclidean distance.  It is computed against a bounded
   set of reference customers at a time: that set (at most ``chunk`` points)
   is broadcast and every partition of customers adds up its distances to it
@@ -18,8 +19,6 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,64 +52,172 @@ def standardise(cust: DataFrame, cols: Sequence[str] = FEATURES) -> DataFrame:
 
 
 def _nearest(centers: np.ndarray) -> Column:
-    """Index of the nearest center (ties to the lower index) as a column expression."""
+    """struct(d = squared distance, j = index) of the nearest center (ties to the lower index)."""
     dists = []
     for j, c in enumerate(centers):
-        d2 = sum((F.col(z) - F.lit(float(c[i]))) ** 2 for i, z in enumerate(Z_COLS))
+        d2 = None
+        for i, z in enumerate(Z_COLS):
+            term = (F.col(z) - F.lit(float(c[i]))) ** 2
+            d2 = term if d2 is None else d2 + term
         dists.append(F.struct(d2.alias("d"), F.lit(j).alias("j")))
-    return F.array_min(F.array(*dists))["j"]
-
-
-def _means(assigned: DataFrame, k: int, prior: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    rows = assigned.groupBy("cluster").agg(
-        F.count(F.lit(1)).alias("n"), *[F.avg(z).alias(z) for z in Z_COLS]
-    ).collect()
-    centers = prior.copy()
-    sizes = np.zeros(k, dtype=np.int64)
-    for r in rows:
-        centers[r["cluster"]] = [r[z] for z in Z_COLS]
-        sizes[r["cluster"]] = r["n"]
-    return centers, sizes
-
-
-def _lloyd_polish(feats: DataFrame, centers: np.ndarray, max_steps: int = 50) -> np.ndarray:
-    """Exact Lloyd steps until the means stop moving (k x 3 numbers on the driver)."""
-    k = len(centers)
-    for _ in range(max_steps):
-        new, _ = _means(feats.withColumn("cluster", _nearest(centers)), k, centers)
-        if np.array_equal(new, centers):
+    return F.array_min(F.array(*dists))
+
+
+def _unit_hash(ids: pd.Series, seed: int) -> np.ndarray:
+    """A uniform number in (0, 1) per customer id and seed (stable across runs)."""
+    h = pd.util.hash_pandas_object(ids.astype(str), index=False, hash_key=f"{seed:016d}"[:16]).to_numpy()
+    return ((h >> np.uint64(11)).astype(np.float64) + 0.5) / float(1 << 53)
+
+
+_PICK_SCHEMA = "r int, key double, p0 double, p1 double, p2 double"
+_SUMS_SCHEMA = "r int, j int, n long, sse double, s0 double, s1 double, s2 double"
+
+
+def _sq_dist(pts: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    return ((pts[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2)
+
+
+def _seed_centers(feats: DataFrame, k: int, seeds: Sequence[int]) -> list[np.ndarray]:
+    """k-means++ seeding for every restart at once: one pass per center.
+
+    The first center of each restart is a uniformly chosen customer; each next
+    one is drawn with probability proportional to the squared distance to the
+    centers chosen so far (weighted sampling: the largest log(u) / d2 wins).
+    Every partition proposes its best candidate per restart; the overall best
+    is kept.
+    """
+    spark = feats.sparkSession
+    chosen: list[list[list[float]]] = [[] for _ in seeds]
+    for step in range(k):
+        bc = spark.sparkContext.broadcast([np.array(c, dtype=np.float64) for c in chosen])
+
+        def propose(batches, step=step, bc=bc):
+            best: dict[int, tuple[float, np.ndarray]] = {}
+            cur = bc.value
+            for pdf in batches:
+                if pdf.empty:
+                    continue
+                pts = pdf[list(Z_COLS)].to_numpy(dtype=np.float64)
+                for r, s in enumerate(seeds):
+                    u = _unit_hash(pdf["customer_id"], s * 7919 + step)
+                    if step == 0:
+                        key = u
+                    else:
+                        d2 = _sq_dist(pts, cur[r]).min(axis=1)
+                        with np.errstate(divide="ignore"):
+                            key = np.where(d2 > 0, np.log(u) / d2, -np.inf)
+                    i = int(np.argmax(key))
+                    if np.isfinite(key[i]) and (r not in best or key[i] > best[r][0]):
+                        best[r] = (float(key[i]), pts[i])
+            for r, (key, p) in best.items():
+                yield pd.DataFrame({"r": [r], "key": [key], "p0": [p[0]], "p1": [p[1]], "p2": [p[2]]})
+
+        picks = (
+            feats.select("customer_id", *Z_COLS)
+            .mapInPandas(propose, _PICK_SCHEMA)
+            .groupBy("r")
+            .agg(F.max_by(F.array("p0", "p1", "p2"), "key").alias("p"))
+            .collect()
+        )
+        got = {row["r"]: list(row["p"]) for row in picks}
+        for r in range(len(seeds)):
+            # Fewer distinct points than k: repeat the last center.
+            chosen[r].append(got.get(r, chosen[r][-1] if chosen[r] else [0.0, 0.0, 0.0]))
+        bc.unpersist()
+    return [np.array(c, dtype=np.float64) for c in chosen]
+
+
+def _lloyd_all(
+    feats: DataFrame, centers: list[np.ndarray], max_iter: int, tol: float = 1e-9
+) -> tuple[list[np.ndarray], list[float], list[np.ndarray]]:
+    """Lloyd iterations for all restarts together: one pass per iteration.
+
+    Each partition assigns its customers to the nearest center of every
+    active restart (vectorised) and emits per (restart, cluster) counts, sums
+    and squared errors; those few rows are summed by Spark.  Restarts whose
+    means stop moving are done.  Returns centers, inertia and sizes.
+    """
+    spark = feats.sparkSession
+    k = len(centers[0])
+    active = list(range(len(centers)))
+    inertia = [float("inf")] * len(centers)
+    sizes = [np.zeros(k, dtype=np.int64) for _ in centers]
+    for _ in range(max_iter + 1):
+        bc = spark.sparkContext.broadcast({r: centers[r] for r in active})
+
+        def partial(batches, bc=bc):
+            cur = bc.value
+            acc = {r: (np.zeros(k, np.int64), np.zeros(k), np.zeros((k, 3))) for r in cur}
+            for pdf in batches:
+                if pdf.empty:
+                    continue
+                pts = pdf[list(Z_COLS)].to_numpy(dtype=np.float64)
+                for r, c in cur.items():
+                    d2 = _sq_dist(pts, c)
+                    j = d2.argmin(axis=1)
+                    n, sse, sums = acc[r]
+                    n += np.bincount(j, minlength=k)
+                    sse += np.bincount(j, weights=d2[np.arange(len(j)), j], minlength=k)
+                    for dim in range(3):
+                        sums[:, dim] += np.bincount(j, weights=pts[:, dim], minlength=k)
+            for r, (n, sse, sums) in acc.items():
+                yield pd.DataFrame(
+                    {"r": r, "j": np.arange(k), "n": n, "sse": sse, "s0": sums[:, 0], "s1": sums[:, 1], "s2": sums[:, 2]}
+                )
+
+        rows = (
+            feats.select(*Z_COLS)
+            .mapInPandas(partial, _SUMS_SCHEMA)
+            .groupBy("r", "j")
+            .agg(*[F.sum(c).alias(c) for c in ("n", "sse", "s0", "s1", "s2")])
+            .collect()
+        )
+        bc.unpersist()
+        new = {r: centers[r].copy() for r in active}
+        sse = {r: 0.0 for r in active}
+        cnt = {r: np.zeros(k, dtype=np.int64) for r in active}
+        for row in rows:
+            r, j, n = row["r"], row["j"], row["n"]
+            sse[r] += row["sse"]
+            cnt[r][j] = n
+            if n > 0:
+                new[r][j] = [row["s0"] / n, row["s1"] / n, row["s2"] / n]
+        still = []
+        for r in active:
+            inertia[r] = sse[r]  # cost of the assignment to the current centers
+            sizes[r] = cnt[r]
+            moved = float(np.max(np.abs(new[r] - centers[r])))
+            centers[r] = new[r]
+            # Means recomputed from an unchanged assignment differ only by
+            # floating-point summation order.
+            if moved > tol:
+                still.append(r)
+        active = still
+        if not active:
             break
-        centers = new
-    return centers
+    return centers, inertia, sizes
 
 
 def kmeans(
     features: DataFrame, k: int = 4, restarts: int = 10, seed: int = 42, max_iter: int = 300
 ) -> tuple[DataFrame, float]:
-    """Best of ``restarts`` k-means fits; returns (customer_id, cluster) and its inertia.
+    """Best of ``restarts`` k-means runs (k-means++ seeding, Lloyd iterations to convergence).
 
-    Clusters are numbered 0..k-1 by ascending mean z_monetary, ties by size.
+    All restarts advance together, one aggregate per iteration.  The run with
+    the lowest within-cluster sum of squares is kept; when it has converged
+    every customer is in the cluster of the nearest mean.  Clusters are
+    numbered 0..k-1 by ascending mean z_monetary, ties by size.  Returns
+    (customer_id, cluster) and the within-cluster sum of squares.
     """
     feats = checkpoint(features.select("customer_id", *Z_COLS))
-    vec = VectorAssembler(inputCols=list(Z_COLS), outputCol="features").transform(feats)
-    best_cost, best_centers = None, None
-    for r in range(restarts):
-        model = KMeans(k=k, seed=seed + r, maxIter=max_iter, tol=1e-9, featuresCol="features").fit(vec)
-        cost = model.summary.trainingCost
-        if best_cost is None or cost < best_cost:
-            best_cost, best_centers = cost, np.array([list(c) for c in model.clusterCenters()])
-    centers = _lloyd_polish(feats, best_centers)
-    _, sizes = _means(feats.withColumn("cluster", _nearest(centers)), len(centers), centers)
-    order = sorted(range(len(centers)), key=lambda j: (centers[j][2], sizes[j], j))
-    centers = centers[order]
-    labelled = feats.withColumn("cluster", _nearest(centers).cast("int"))
-    d2 = None
-    for i, z in enumerate(Z_COLS):
-        cz = F.element_at(F.array(*[F.lit(float(c[i])) for c in centers]), F.col("cluster") + 1)
-        term = (F.col(z) - cz) ** 2
-        d2 = term if d2 is None else d2 + term
-    wcss = labelled.agg(F.sum(d2).alias("w")).first()["w"] or 0.0
-    return labelled.select("customer_id", "cluster"), float(wcss)
+    seeds = [seed + r for r in range(restarts)]
+    centers, inertia, sizes = _lloyd_all(feats, _seed_centers(feats, k, seeds), max_iter)
+    best = int(np.argmin(inertia))
+    c, n = centers[best], sizes[best]
+    order = sorted(range(k), key=lambda j: (c[j][2], n[j], j))
+    c = c[order]
+    labelled = feats.select("customer_id", _nearest(c)["j"].cast("int").alias("cluster"))
+    return labelled, float(inertia[best])
 
 
 def cluster_profile(cust: DataFrame, labels: DataFrame) -> DataFrame:
