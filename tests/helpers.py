@@ -14,11 +14,22 @@ def duck_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def _cell(x):
+    if x is None or x is np.ma.masked or (isinstance(x, float) and np.isnan(x)):
+        return "null"
+    if isinstance(x, (float, np.floating)):
+        return f"{float(x):.9g}"
+    return str(x)
+
+
 def _norm(df: pd.DataFrame) -> pd.DataFrame:
+    """Arrays become comparable text (elements rounded to 9 significant digits)."""
     df = df.copy()
     for c in df.columns:
         if df[c].dtype == object:
-            df[c] = df[c].map(lambda v: tuple(v) if isinstance(v, (list, np.ndarray)) else v)
+            df[c] = df[c].map(
+                lambda v: "[" + ",".join(_cell(x) for x in v) + "]" if isinstance(v, (list, tuple, np.ndarray)) else v
+            )
     return df
 
 
