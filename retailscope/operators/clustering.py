@@ -21,7 +21,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from retailscope.functions.numeric import pct, round_half_even
 from retailscope.session import checkpoint

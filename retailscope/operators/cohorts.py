@@ -116,3 +116,13 @@ def retention_signals(curve: DataFrame) -> DataFrame:
         F.when(F.col("m1") > 25, "STRONG").when(F.col("m1") > 15, "MODERATE").otherwise("WEAK").alias("m1_signal"),
         ((F.col("m12") > F.col("m11")) & (F.col("m12") > F.col("m13"))).alias("annual_spike"),
     )
+
+
+def cohort_span(indexed: DataFrame) -> DataFrame:
+    """First and last active month, number of cohorts and the largest age seen."""
+    return indexed.agg(
+        F.min("active_month").alias("first_month"),
+        F.max("active_month").alias("last_month"),
+        F.count_distinct("cohort_month").alias("cohorts"),
+        F.max("cohort_index").alias("max_index"),
+    )

@@ -9,12 +9,12 @@ country plays no part in membership.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailscope.functions.numeric import pct, round_half_even, safe_ratio
-from retailscope.operators.ranking import exact_quantiles, ordinal_rank
-from retailscope.operators.rfm import SEGMENT_NAMES
+from retailscope.operators.ranking import exact_quantiles
+from retailscope.operators.sizing import broadcast_if_small
 
 
 def _whole() -> Window:
@@ -178,7 +178,7 @@ def approx_country_customers(lines: DataFrame, rsd: float = 0.02, exact_below: i
     ).cache()
     small = per.filter(F.col("approx") < F.lit(int(exact_below * (1 + 6 * rsd)) + 1)).select("country")
     exact = (
-        lines.join(F.broadcast(small), "country", "left_semi")
+        lines.join(broadcast_if_small(small), "country", "left_semi")
         .groupBy("country")
         .agg(F.count_distinct("customer_id").alias("exact"))
     )
@@ -281,7 +281,7 @@ def market_comparison(flagged: DataFrame) -> DataFrame:
         "customer_id", F.col("kv.metric").alias("metric"), F.col("kv.value").alias("value"),
         F.explode(F.when(in_m, F.array(F.lit("g"), F.lit("m"))).otherwise(F.array(F.lit("g")))).alias("scope"),
     )
-    med = exact_quantiles(scoped, "value", [0.5], ["scope", "metric"], tie_breaker="customer_id")
+    med = exact_quantiles(scoped, "value", [0.5], ["scope", "metric"], tie_breaker="customer_id", max_groups=4)
     med_row = med.agg(
         *[
             F.max(F.when((F.col("scope") == s) & (F.col("metric") == m), F.col("value"))).alias(f"{s}_median_{m}")

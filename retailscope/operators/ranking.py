@@ -194,6 +194,7 @@ def running_totals(
     group_by: Sequence[str] = (),
     prefix: str = "cum_",
     num_partitions: int | None = None,
+    max_groups: int | None = None,
 ) -> DataFrame:
     """Inclusive running sums of ``sum_cols`` in the total order ``order_by`` within groups.
 
@@ -226,7 +227,12 @@ def running_totals(
         *groups,
         *[F.sum(F.col(f"__tot_{c}")).over(before).alias(f"__off_{c}") for c in sum_cols],
     )
-    small = (offsets.count() <= BROADCAST_ROW_LIMIT) if groups else True
+    if not groups:
+        small = True
+    elif max_groups is not None and n + max_groups <= BROADCAST_ROW_LIMIT:
+        small = True
+    else:
+        small = offsets.count() <= BROADCAST_ROW_LIMIT
     right = (F.broadcast(offsets) if small else offsets).alias("r")
     left = local.alias("l")
     cond = F.col(f"l.{_PID}") == F.col(f"r.{_PID}")

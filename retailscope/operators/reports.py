@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retailscope.functions.numeric import pct, round_half_even, safe_ratio
+from retailscope.functions.numeric import pct, round_half_even
 from retailscope.operators.ranking import exact_quantiles, ordinal_rank
 from retailscope.operators.rfm import CLV_TIERS, SEGMENT_NAMES, action_expr
 
@@ -315,7 +315,9 @@ def describe(cust: DataFrame, metrics: Sequence[str] = ("recency", "frequency",
         F.min("value").alias("min"),
         F.max("value").alias("max"),
     )
-    qs = exact_quantiles(long, "value", [0.25, 0.5, 0.75], ["metric"], tie_breaker="customer_id")
+    qs = exact_quantiles(
+        long, "value", [0.25, 0.5, 0.75], ["metric"], tie_breaker="customer_id", max_groups=len(metrics)
+    )
     qwide = qs.groupBy("metric").agg(
         *[F.max(F.when(F.col("prob") == p, F.col("value"))).alias(name) for p, name in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75"))]
     )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from retailscope.functions.numeric import pct
 from retailscope.operators.ranking import running_totals
+from retailscope.operators.rfm import SEGMENT_NAMES
 
 # Spend is held at two decimals; summing it as a decimal keeps the totals
 # independent of the order of addition.
@@ -52,6 +53,7 @@ def threshold_totals(cust: DataFrame, thresholds: DataFrame) -> DataFrame:
         [F.desc("m"), F.asc("kind"), F.asc("tie")],
         ["w", "amt"],
         group_by=["segment"],
+        max_groups=len(SEGMENT_NAMES),
     )
     return ordered.filter(F.col("kind") == 1).select(
         "segment", "min_monetary", F.col("cum_w").alias("n"), F.col("cum_amt").alias("amt")
@@ -64,7 +66,8 @@ def overview_batch(requests: DataFrame, cust: DataFrame) -> DataFrame:
     wanted = reqs.select(
         "request_id", "min_monetary", F.explode(F.array_distinct("segments")).alias("segment")
     )
-    thresholds = wanted.select("segment", "min_monetary").distinct()
+    # Only names of real segments can select anyone; other text selects nobody.
+    thresholds = wanted.filter(F.col("segment").isin(list(SEGMENT_NAMES))).select("segment", "min_monetary").distinct()
     totals = threshold_totals(cust, thresholds)
     per = wanted.join(totals, ["segment", "min_monetary"], "left")
     agg = per.groupBy("request_id").agg(

@@ -72,6 +72,7 @@ def mann_whitney(long: DataFrame, keys: Sequence[str] = ("metric",)) -> DataFram
         [F.col("value"), F.col("customer_id")],
         keys,
         rank_col="__r",
+        max_groups=len(TEST_METRICS) if keys == ["metric"] else None,
     )
     ties = ranked.groupBy(*keys, "value").agg(
         F.min("__r").alias("lo"),
@@ -156,7 +157,9 @@ def box_stats(long: DataFrame) -> DataFrame:
     """Quartiles, 1.5 IQR whiskers, outlier count and mean per group and metric."""
     grp = F.when(F.col("in_market"), "market").otherwise("rest")
     rows = long.select(grp.alias("grp"), "metric", "value", "customer_id")
-    qs = exact_quantiles(rows, "value", [0.25, 0.5, 0.75], ["grp", "metric"], tie_breaker="customer_id")
+    qs = exact_quantiles(
+        rows, "value", [0.25, 0.5, 0.75], ["grp", "metric"], tie_breaker="customer_id", max_groups=2 * len(TEST_METRICS)
+    )
     q = qs.groupBy("grp", "metric").agg(
         F.max(F.when(F.col("prob") == 0.25, F.col("value"))).alias("q1"),
         F.max(F.when(F.col("prob") == 0.5, F.col("value"))).alias("median"),
@@ -193,7 +196,11 @@ def pooled_market_tests(
     """
     long = metric_rows(cust.withColumn("in_market", F.lit(False)))
     ranked = ordinal_rank(
-        long.select("metric", "customer_id", "value"), [F.col("value"), F.col("customer_id")], ["metric"], "__r"
+        long.select("metric", "customer_id", "value"),
+        [F.col("value"), F.col("customer_id")],
+        ["metric"],
+        "__r",
+        max_groups=len(TEST_METRICS),
     )
     ties = ranked.groupBy("metric", "value").agg(
         F.min("__r").alias("lo"), F.max("__r").alias("hi"), F.count(F.lit(1)).alias("c")

@@ -64,3 +64,8 @@ def build_cohort_tables(spark: SparkSession, data_dir: str, out_dir: str | None
     cells = spark.read.parquet(cells_path)
     H.retention_curve(cells).write.mode("overwrite").parquet(curve_path)
     return cells
+
+
+def cohort_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The month range the cohort grid covers and its largest age."""
+    return H.cohort_span(_indexed(spark, data_dir))

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailscope.operators import reports as Rp
-from retailscope.operators.markets import flag_members, market_customers as _members, member_ids
+from retailscope.operators.markets import market_customers as _members
+from retailscope.operators.markets import member_ids
 from retailscope.operators.rfm import CUSTOMER_COLUMNS
 from retailscope.plans.inputs import DEFAULT_MARKET, customers, customers_and_lines, flagged_customers
 from retailscope.session import scratch_path
@@ -119,3 +119,8 @@ def export_market_customers(spark, data_dir, market: str = DEFAULT_MARKET, out_d
         "m_score int, rfm_score string, rfm_total int, segment string, clv double, clv_tier string, country string"
     )
     return spark.read.option("header", True).schema(schema).csv(out)
+
+
+def rfm_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, frequency and spend of every customer with its segment, for the scatter view."""
+    return customers(spark, data_dir).select("customer_id", "recency", "frequency", "monetary", "segment")

@@ -1,8 +1,8 @@
 """The full market report as one long document table.
 
-Sections follow the analysis notebook: data audit, segment summary, the market
-against all customers, lifetime-value tiers, clusters, significance tests,
-cohort retention and recommended actions.  Every figure is computed by the
+Sections: data audit, segment summary, the market against all customers,
+lifetime-value tiers, top customers, clusters, significance tests, cohort
+retention, recommended actions and campaign sizing.  Every figure is computed by the
 report jobs from one customer table built once; the document is a long table
 (section, item, metric, value, text) that a renderer can lay out.
 """

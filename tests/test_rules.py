@@ -208,3 +208,23 @@ def test_exact_quantiles_interpolate(spark):
     df = spark.createDataFrame([(str(i), float(v)) for i, v in enumerate([1, 2, 3, 4, 10])], "customer_id string, x double")
     got = {r["prob"]: r["value"] for r in exact_quantiles(df, "x", [0.25, 0.5, 0.9], tie_breaker="customer_id").collect()}
     assert got == {0.25: 2.0, 0.5: 3.0, 0.9: pytest.approx(7.6)}
+
+
+def test_latin1_csv_export_reads(spark, tmp_path):
+    # A made-up two-line export in the shop's Latin-1 layout.
+    text = (
+        "Invoice,StockCode,Description,Quantity,InvoiceDate,Price,Customer ID,Country\n"
+        '489434,85048,"15CM CHRISTMAS GLASS BALL, 20 LIGHTS",12,12/1/2009 7:45,6.95,13085.0,Caf\xe9 Land\n'
+        "C489449,22087,PAPER BUNTING,-12,12/1/2009 10:33,2.95,,United Kingdom\n"
+    )
+    path = tmp_path / "export.csv"
+    path.write_bytes(text.encode("latin-1"))
+    from retailscope.sources.lines import read_transactions_csv
+
+    df = read_transactions_csv(spark, str(path), timestamp_format="M/d/yyyy H:mm")
+    rows = df.orderBy("line_no").collect()
+    assert rows[0]["country"] == "Café Land"
+    assert rows[0]["description"] == "15CM CHRISTMAS GLASS BALL, 20 LIGHTS"
+    assert rows[0]["invoice_date"] == dt.datetime(2009, 12, 1, 7, 45)
+    clean = C.clean_lines(df).collect()
+    assert [r["customer_id"] for r in clean] == ["13085"]
