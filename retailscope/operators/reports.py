@@ -73,7 +73,19 @@ def segment_counts(sel: DataFrame) -> DataFrame:
     )
 
 
-def segment_summary(cust: DataFrame) -> DataFrame:
+SUMMARY_ORDERS = {
+    "customers": [F.desc("customers"), F.asc("segment")],
+    "avg_monetary": [F.desc("avg_monetary"), F.asc("segment")],
+    "avg_recency": [F.asc("avg_recency"), F.asc("segment")],
+}
+
+
+def segment_summary(cust: DataFrame, order: str = "customers") -> DataFrame:
+    """Per segment: size, mean recency, frequency and spend, revenue and share.
+
+    ``order`` is ``customers`` (largest first), ``avg_monetary`` (biggest
+    spenders first) or ``avg_recency`` (most recent first).
+    """
     grouped = cust.groupBy("segment").agg(
         F.count(F.lit(1)).alias("customers"),
         F.avg("recency").alias("avg_recency"),
@@ -86,7 +98,7 @@ def segment_summary(cust: DataFrame) -> DataFrame:
         "customers",
         *[round_half_even(c, 2).alias(c) for c in ("avg_recency", "avg_frequency", "avg_monetary", "revenue")],
         round_half_even(pct(F.col("customers"), F.sum("customers").over(_whole())), 1).alias("customer_pct"),
-    ).orderBy(F.desc("customers"), "segment")
+    ).orderBy(*SUMMARY_ORDERS[order])
 
 
 def segment_revenue(sel: DataFrame) -> DataFrame:

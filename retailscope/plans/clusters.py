@@ -51,7 +51,11 @@ def k_sweep(
         labels, wcss = K.kmeans(feats, k, restarts, seed)
         sil = K.silhouette(feats, labels, sample=sample).first()
         rows.append((int(k), float(wcss), sil["silhouette"], int(sil["scored"])))
-    return spark.createDataFrame(rows, "k int, inertia double, silhouette double, scored long")
+    # The first k with the highest silhouette is flagged; the report still shows every k.
+    scores = [r[2] for r in rows if r[2] is not None]
+    best = next((r[0] for r in rows if scores and r[2] == max(scores)), None)
+    rows = [(*r, r[0] == best) for r in rows]
+    return spark.createDataFrame(rows, "k int, inertia double, silhouette double, scored long, best boolean")
 
 
 def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:

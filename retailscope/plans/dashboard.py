@@ -29,8 +29,8 @@ def segment_counts(spark, data_dir, segments=None, min_monetary=0.0) -> DataFram
     return Rp.segment_counts(filter_customers(spark, data_dir, segments, min_monetary))
 
 
-def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Rp.segment_summary(customers(spark, data_dir))
+def segment_summary(spark: SparkSession, data_dir: str, order: str = "customers") -> DataFrame:
+    return Rp.segment_summary(customers(spark, data_dir), order)
 
 
 def segment_revenue(spark, data_dir, segments=None, min_monetary=0.0) -> DataFrame:
