@@ -278,8 +278,12 @@ def segment_cluster_crosstab(labelled: DataFrame) -> DataFrame:
 _PARTIAL_SCHEMA = "ref long, cluster int, dsum double"
 
 
-def _distance_sums(points: DataFrame, ref: np.ndarray, spark: SparkSession, block: int = 512) -> DataFrame:
-    """Per reference point and cluster: the sum of Euclidean distances to all points."""
+def _distance_sums(points: DataFrame, ref: np.ndarray, spark: SparkSession, block: int = 128) -> DataFrame:
+    """Per reference point and cluster: the sum of Euclidean distances to all points.
+
+    Points are taken ``block`` at a time, so a task holds at most
+    len(ref) x block x 3 doubles (about 30 MB for 10,000 reference points).
+    """
     bc = spark.sparkContext.broadcast(ref)
 
     def partial(batches):

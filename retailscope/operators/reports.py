@@ -73,10 +73,11 @@ def segment_counts(sel: DataFrame) -> DataFrame:
     )
 
 
+# Sort key (column, descending) of each segment summary order; ties by segment name.
 SUMMARY_ORDERS = {
-    "customers": [F.desc("customers"), F.asc("segment")],
-    "avg_monetary": [F.desc("avg_monetary"), F.asc("segment")],
-    "avg_recency": [F.asc("avg_recency"), F.asc("segment")],
+    "customers": ("customers", True),
+    "avg_monetary": ("avg_monetary", True),
+    "avg_recency": ("avg_recency", False),
 }
 
 
@@ -98,7 +99,7 @@ def segment_summary(cust: DataFrame, order: str = "customers") -> DataFrame:
         "customers",
         *[round_half_even(c, 2).alias(c) for c in ("avg_recency", "avg_frequency", "avg_monetary", "revenue")],
         round_half_even(pct(F.col("customers"), F.sum("customers").over(_whole())), 1).alias("customer_pct"),
-    ).orderBy(*SUMMARY_ORDERS[order])
+    ).orderBy(F.col(SUMMARY_ORDERS[order][0]).desc() if SUMMARY_ORDERS[order][1] else F.col(SUMMARY_ORDERS[order][0]), "segment")
 
 
 def segment_revenue(sel: DataFrame) -> DataFrame:
