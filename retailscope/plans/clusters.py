@@ -17,7 +17,7 @@ def standardise_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _clustered(spark: SparkSession, data_dir: str, k: int = 4, restarts: int = 10, seed: int = 42):
-    cust = checkpoint(customers(spark, data_dir))
+    cust = customers(spark, data_dir)
     feats = K.standardise(cust)
     labels, wcss = K.kmeans(feats, k, restarts, seed)
     return cust, feats, checkpoint(labels), wcss
@@ -44,7 +44,7 @@ def k_sweep(
     spark: SparkSession, data_dir: str, ks=range(2, 11), restarts: int = 10, seed: int = 42, sample: int = 10_000
 ) -> DataFrame:
     """Within-cluster sum of squares and silhouette (sampled above ``sample``) per k."""
-    cust = checkpoint(customers(spark, data_dir))
+    cust = customers(spark, data_dir)
     feats = checkpoint(K.standardise(cust))
     rows = []
     for k in ks:
