@@ -51,13 +51,15 @@ def describe_market_customers(spark: SparkSession, data_dir: str, market: str =
 
 
 def write_lines_table(lines: DataFrame, path: str) -> None:
-    """Write a lines table partitioned by invoice month (partition pruning for monthly reports)."""
-    (
-        lines.withColumn("invoice_month", F.date_format("invoice_date", "yyyy-MM"))
-        .write.mode("overwrite")
-        .partitionBy("invoice_month")
-        .parquet(path)
-    )
+    """Write each line_no once, partitioned by invoice month (pruning for monthly reports).
+
+    Range partitioning on (invoice month, line_no) brings copies of a line
+    together (they share both) for the de-duplication and keeps the number of
+    files per task small.
+    """
+    month = F.date_format("invoice_date", "yyyy-MM")
+    staged = lines.withColumn("invoice_month", month).repartitionByRange("invoice_month", "line_no")
+    staged.dropDuplicates(["invoice_month", "line_no"]).write.mode("overwrite").partitionBy("invoice_month").parquet(path)
 
 
 def read_lines_table(spark: SparkSession, path: str) -> DataFrame:
@@ -67,7 +69,7 @@ def read_lines_table(spark: SparkSession, path: str) -> DataFrame:
 def ingest_retail_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land raw lines with the declared types, each line_no once, partitioned by month."""
     out = out_dir or scratch_path(spark, "lines")
-    write_lines_table(C.dedupe_lines(raw_lines(spark, data_dir)), out)
+    write_lines_table(raw_lines(spark, data_dir), out)
     return read_lines_table(spark, out)
 
 
@@ -87,12 +89,10 @@ CLEAN_COLUMNS = (
 def clean_retail_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the clean lines table (line totals exact, then shown as double)."""
     out = out_dir or scratch_path(spark, "clean-lines")
-    lines = clean(spark, data_dir, dedupe=True).select(
+    lines = clean(spark, data_dir, dedupe=False).select(
         *CLEAN_COLUMNS, F.col("amount").cast("double").alias("line_total")
     )
-    lines.withColumn("invoice_month", F.date_format("invoice_date", "yyyy-MM")).write.mode(
-        "overwrite"
-    ).partitionBy("invoice_month").parquet(out)
+    write_lines_table(lines, out)
     return spark.read.parquet(out).select(*CLEAN_COLUMNS, "line_total")
 
 

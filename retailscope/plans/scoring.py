@@ -76,19 +76,25 @@ def segment_action(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_customer_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole scoring run: write the clean lines and the customer table, return the latter.
 
-    The clean lines are written once (de-duplicated, partitioned by invoice
-    month) so later reports can reuse them without re-cleaning.
+    The clean lines are written once (each line_no once, partitioned by invoice
+    month) so later reports can reuse them without re-cleaning.  The customer
+    table is the application's shared build of the same lines.
     """
     out = out_dir or scratch_path(spark, "customer-table")
-    lines = clean(spark, data_dir, dedupe=True)
     lines_path = os.path.join(out, "clean_lines")
-    (
-        lines.withColumn("invoice_month", F.trunc("invoice_date", "month"))
-        .write.mode("overwrite")
-        .partitionBy("invoice_month")
-        .parquet(lines_path)
-    )
-    stored = spark.read.parquet(lines_path).drop("invoice_month")
+    write_by_month(clean(spark, data_dir, dedupe=False), lines_path)
     table_path = os.path.join(out, "customers")
-    R.build_customer_table(stored).write.mode("overwrite").parquet(table_path)
+    customers(spark, data_dir).write.mode("overwrite").parquet(table_path)
     return spark.read.parquet(table_path).select(*R.CUSTOMER_COLUMNS)
+
+
+def write_by_month(lines: DataFrame, path: str) -> None:
+    """Write lines once per line_no into folders by invoice month.
+
+    Lines are range-partitioned on (invoice month, line_no): copies of a line
+    share both, so they meet in one task and collapse there without another
+    shuffle, and each task writes files for only one or two months.
+    """
+    month = F.date_format("invoice_date", "yyyy-MM")
+    staged = lines.withColumn("invoice_month", month).repartitionByRange("invoice_month", "line_no")
+    staged.dropDuplicates(["invoice_month", "line_no"]).write.mode("overwrite").partitionBy("invoice_month").parquet(path)
