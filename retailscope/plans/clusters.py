@@ -13,6 +13,7 @@ from retailscope.session import checkpoint, scratch_path
 
 
 def standardise_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Z-scores of recency, frequency and spend with the population std."""
     return K.standardise(customers(spark, data_dir))
 
 
@@ -24,17 +25,20 @@ def _clustered(spark: SparkSession, data_dir: str, k: int = 4, restarts: int = 1
 
 
 def kmeans_clusters(spark: SparkSession, data_dir: str, k: int = 4, restarts: int = 10, seed: int = 42) -> DataFrame:
+    """K-means cluster of every customer (best of several restarts)."""
     _, _, labels, _ = _clustered(spark, data_dir, k, restarts, seed)
     return labels
 
 
 def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact mean silhouette of the clustering with Euclidean distance."""
     _, feats, labels, _ = _clustered(spark, data_dir)
     out = K.silhouette(feats, labels)
     return out.select("silhouette", F.col("scored").alias("customers"), "clusters")
 
 
 def approx_silhouette(spark: SparkSession, data_dir: str, sample: int = 10_000) -> DataFrame:
+    """Mean silhouette of a random sample of customers scored against everyone."""
     _, feats, labels, _ = _clustered(spark, data_dir)
     out = K.silhouette(feats, labels, sample=sample)
     return out.select("silhouette", F.col("scored").alias("sampled"), "clusters")
@@ -59,21 +63,25 @@ def k_sweep(
 
 
 def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cluster: size, mean recency, frequency, spend and CLV, share of customers."""
     cust, _, labels, _ = _clustered(spark, data_dir)
     return K.cluster_profile(cust, labels)
 
 
 def name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Business name of every cluster from its profile."""
     cust, _, labels, _ = _clustered(spark, data_dir)
     return K.name_clusters(K.cluster_profile(cust, labels))
 
 
 def label_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster and cluster name of every customer, with recency, frequency and segment."""
     cust, _, labels, _ = _clustered(spark, data_dir)
     return K.label_customers(cust, labels, K.name_clusters(K.cluster_profile(cust, labels)))
 
 
 def segment_cluster_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers per (segment, cluster name), zero-filled."""
     return K.segment_cluster_crosstab(label_customers(spark, data_dir))
 
 

@@ -21,35 +21,43 @@ def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_purchase_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's cohort: the month of the first clean purchase."""
     return H.first_purchase_month(clean(spark, data_dir, dedupe=False))
 
 
 def cohort_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every active (customer, month) with its cohort and months since the cohort month."""
     return _indexed(spark, data_dir)
 
 
 def cohort_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active customers per cohort month and age."""
     return H.cohort_counts(_indexed(spark, data_dir))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retention percentage of each existing cohort cell relative to its first month."""
     return _cells(spark, data_dir)
 
 
 def retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort-by-age grid of retention (null where no cell exists)."""
     return H.retention_matrix(_cells(spark, data_dir))
 
 
 def retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean retention per age over the cohorts that have that cell."""
     return H.retention_curve(_cells(spark, data_dir))
 
 
 def retention_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of cohorts and mean retention at milestone ages."""
     counts = H.cohort_counts(_indexed(spark, data_dir))
     return H.retention_kpis(H.retention_curve(H.cohort_retention(counts)), counts)
 
 
 def retention_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdicts on the curve: month-1 strength and an age-12 spike."""
     return H.retention_signals(H.retention_curve(_cells(spark, data_dir)))
 
 

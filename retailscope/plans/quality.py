@@ -16,35 +16,43 @@ from retailscope.sources.lines import RETAIL_LINES_SCHEMA
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shape of the raw lines: per column its position, type and non-null count, with the row count."""
     return P.table_profile(raw_lines(spark, data_dir))
 
 
 def missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null (and NaN) count and share per raw column, most missing first."""
     return P.missing_values(raw_lines(spark, data_dir))
 
 
 def bad_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overlapping counts of distinct lines with bad quantity, bad price or a cancellation invoice."""
     return C.bad_row_audit(raw_lines(spark, data_dir))
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines removed by each cleaning rule in order, with lines in and out of every step."""
     return C.cleaning_funnel(raw_lines(spark, data_dir))
 
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size of the clean data: lines, exact revenue, customers, invoices, countries and time range."""
     return _dataset_summary(clean(spark, data_dir, dedupe=True))
 
 
 def monthly_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct invoices per calendar month of the clean lines."""
     return _monthly_orders(clean(spark, data_dir, dedupe=False))
 
 
 def describe_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, sample std, min, quartiles and max of recency, frequency, spend and CLV."""
     cust, _ = customers_and_lines(spark, data_dir)
     return describe(cust)
 
 
 def describe_market_customers(spark: SparkSession, data_dir: str, market: str = DEFAULT_MARKET) -> DataFrame:
+    """The same summary statistics over one market's members."""
     cust, lines = customers_and_lines(spark, data_dir)
     members = flag_members(cust, member_ids(lines, market)).filter(F.col("in_market"))
     return describe(members)

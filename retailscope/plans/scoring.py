@@ -23,16 +23,19 @@ def reference_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rfm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: whole days since the last purchase, distinct invoices, rounded spend."""
     return _rfm(spark, data_dir).select("customer_id", "recency", "frequency", "monetary")
 
 
 def recency_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency score 1-5 from interpolated quintile edges of recency (low recency scores high)."""
     rfm = _rfm(spark, data_dir)
     edges = R.recency_edges(rfm)
     return rfm.select("customer_id", "recency", R.value_quantile_score("recency", edges).alias("r_score"))
 
 
 def frequency_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequency score 1-5 from quintiles of the ordinal rank of frequency."""
     rfm = _rfm(spark, data_dir).select("customer_id", "frequency")
     return R.add_rank_score(rfm, "frequency", "f_score", 5, rank_col="f_rank").select(
         "customer_id", "frequency", "f_rank", "f_score"
@@ -40,6 +43,7 @@ def frequency_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monetary_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend score 1-5 from quintiles of the ordinal rank of rounded spend."""
     rfm = _rfm(spark, data_dir).select("customer_id", "monetary")
     return R.add_rank_score(rfm, "monetary", "m_score", 5, rank_col="m_rank").select(
         "customer_id", "monetary", "m_rank", "m_score"
@@ -47,18 +51,22 @@ def monetary_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rfm_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three-digit RFM code and the total of the three scores."""
     return customers(spark, data_dir).select("customer_id", "rfm_score", "rfm_total")
 
 
 def assign_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segment of every customer by the nine ordered score rules."""
     return customers(spark, data_dir).select("customer_id", "segment")
 
 
 def customer_clv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Simple lifetime value: frequency x spend / recency, rounded to cents."""
     return _rfm(spark, data_dir).select("customer_id", R.clv_expr().alias("clv"))
 
 
 def clv_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lifetime-value quartile tier by ordinal rank: Bronze, Silver, Gold, Platinum."""
     base = _rfm(spark, data_dir).select("customer_id", R.clv_expr().alias("clv"))
     tiered = R.add_rank_score(base, "clv", "tier_order", 4)
     tiers = F.array(*[F.lit(t) for t in R.CLV_TIERS])
@@ -66,10 +74,12 @@ def clv_tier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def home_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Country of each customer's first clean line in file order."""
     return _rfm(spark, data_dir).select("customer_id", "country")
 
 
 def segment_action(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recommended action for each customer's segment."""
     return segment_actions(customers(spark, data_dir))
 
 

@@ -16,24 +16,29 @@ def _long(spark: SparkSession, data_dir: str, market: str) -> DataFrame:
 
 
 def welch_t_test(spark: SparkSession, data_dir: str, market: str = DEFAULT_MARKET) -> DataFrame:
+    """Welch's t-test of market members against everyone else, per metric."""
     return S.welch_t(_long(spark, data_dir, market))
 
 
 def mann_whitney_test(spark: SparkSession, data_dir: str, market: str = DEFAULT_MARKET) -> DataFrame:
+    """Mann-Whitney U test (normal approximation) of members against everyone else."""
     return S.mann_whitney(_long(spark, data_dir, market))
 
 
 def cohens_d(spark: SparkSession, data_dir: str, market: str = DEFAULT_MARKET) -> DataFrame:
+    """Effect size of the members-against-rest difference with its size label."""
     return S.cohens_d(_long(spark, data_dir, market))
 
 
 def significance_report(
     spark: SparkSession, data_dir: str, market: str = DEFAULT_MARKET, alpha: float = 0.05
 ) -> DataFrame:
+    """Sizes, means, Welch t, Mann-Whitney and effect size with a verdict per metric."""
     return S.significance_report(_long(spark, data_dir, market), alpha)
 
 
 def box_stats(spark: SparkSession, data_dir: str, market: str = DEFAULT_MARKET) -> DataFrame:
+    """Quartiles, whiskers, outliers and mean per group (market, rest) and metric."""
     return S.box_stats(_long(spark, data_dir, market))
 
 
