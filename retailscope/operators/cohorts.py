@@ -43,9 +43,13 @@ def first_purchase_month(lines: DataFrame) -> DataFrame:
 
 
 def cohort_counts(indexed: DataFrame) -> DataFrame:
-    return indexed.groupBy("cohort_month", "cohort_index").agg(
-        F.count_distinct("customer_id").alias("customers")
-    )
+    """Customers per (cohort month, age).
+
+    ``indexed`` has one row per customer and active month, so a plain count
+    is the distinct-customer count; it aggregates map-side with no distinct
+    step, even for the largest cohort.
+    """
+    return indexed.groupBy("cohort_month", "cohort_index").agg(F.count(F.lit(1)).alias("customers"))
 
 
 def cohort_retention(counts: DataFrame) -> DataFrame:

@@ -22,8 +22,8 @@ def _strip_comments(text: str) -> str:
 def oracle_text(name: str) -> str:
     shared = _strip_comments((SQL_DIR / SHARED).read_text()).strip()
     body = _strip_comments((SQL_DIR / f"{name}.sql").read_text()).strip()
-    if body.startswith(","):
-        return f"WITH {shared}\n{body}"
+    # A body either starts with ", extra AS (...)" (more common-table
+    # expressions) or directly with its SELECT; both follow the shared ones.
     return f"WITH {shared}\n{body}"
 
 
