@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from retailscope.functions.numeric import round_half_even
+from retailscope.functions.numeric import exact_line_total, round_half_even
 from retailscope.operators.ranking import ordinal_rank, rank_bin
 from retailscope.session import checkpoint
 
@@ -125,12 +125,15 @@ def customer_totals(lines: DataFrame) -> DataFrame:
     """Per customer: exact spend, distinct invoices, last purchase and home country.
 
     ``lines`` are clean lines that may still hold redelivered copies; they are
-    collapsed here on the same partitioning as the invoice aggregate.
+    collapsed here on the same partitioning as the invoice aggregate.  The
+    shuffle carries quantity and price as stored; the exact decimal line
+    total is computed after it, in the parallel aggregation tasks.
     """
     home = F.when(F.col("country").isNotNull(), F.struct("line_no", "country"))
     per_line = (
-        lines.select("customer_id", "invoice", "line_no", "amount", "invoice_date", "country")
+        lines.select("customer_id", "invoice", "line_no", "quantity", "price", "invoice_date", "country")
         .repartition("customer_id", "invoice")
+        .withColumn("amount", exact_line_total("quantity", "price"))
         .groupBy("customer_id", "invoice", "line_no")
         .agg(
             F.any_value("amount").alias("amount"),
