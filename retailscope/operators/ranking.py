@@ -35,6 +35,17 @@ _LOW_BITS = (1 << 33) - 1
 # Largest offset table that is broadcast; beyond this the join shuffles.
 BROADCAST_ROW_LIMIT = 2_000_000
 
+# Target rows per range partition when the caller knows the row count.
+ROWS_PER_RANGE_PARTITION = 2_000_000
+
+
+def partitions_for(spark, rows: int | None) -> int:
+    """Range partitions for ``rows`` rows: the shuffle setting, or more for large inputs."""
+    base = shuffle_partitions(spark)
+    if not rows:
+        return base
+    return max(base, -(-int(rows) // ROWS_PER_RANGE_PARTITION))
+
 
 def _as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c

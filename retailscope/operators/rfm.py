@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retailscope.functions.numeric import exact_line_total, round_half_even
-from retailscope.operators.ranking import ordinal_rank, rank_bin
+from retailscope.operators.ranking import ordinal_rank, partitions_for, rank_bin
 from retailscope.session import checkpoint
 
 # The nine segments in rule order, first match wins.  Each rule is a tuple of
@@ -167,9 +167,17 @@ def rfm_from_totals(totals: DataFrame, reference_ts: Column) -> DataFrame:
 
 def recency_edges(rfm: DataFrame, k: int = 5) -> list[float]:
     """Interior quantile edges of recency (20, 40, 60, 80% for k = 5)."""
+    return recency_edges_and_count(rfm, k)[0]
+
+
+def recency_edges_and_count(rfm: DataFrame, k: int = 5) -> tuple[list[float], int]:
+    """Recency edges and the number of customers, from one aggregate."""
     probs = [i / k for i in range(1, k)]
-    row = rfm.agg(F.percentile(F.col("recency"), F.array(*[F.lit(p) for p in probs])).alias("q")).first()
-    return list(row["q"] or [])
+    row = rfm.agg(
+        F.percentile(F.col("recency"), F.array(*[F.lit(p) for p in probs])).alias("q"),
+        F.count(F.lit(1)).alias("n"),
+    ).first()
+    return list(row["q"] or []), int(row["n"])
 
 
 def value_quantile_score(col: str, edges: Sequence[float], k: int = 5) -> Column:
@@ -198,7 +206,7 @@ def clv_expr() -> Column:
     )
 
 
-def add_rank_scores(df: DataFrame, specs: dict[str, tuple[str, int]]) -> DataFrame:
+def add_rank_scores(df: DataFrame, specs: dict[str, tuple[str, int]], rows: int | None = None) -> DataFrame:
     """Several rank-quantile scores from one distributed sort.
 
     ``specs`` maps a value column to (score column, k).  Values are unpivoted
@@ -211,7 +219,13 @@ def add_rank_scores(df: DataFrame, specs: dict[str, tuple[str, int]]) -> DataFra
     )
     long = df.select("customer_id", F.explode(arr).alias("kv")).select("customer_id", "kv.metric", "kv.value")
     ranked = ordinal_rank(
-        long, [F.col("value"), F.col("customer_id")], ["metric"], "__r", size_col="__n", max_groups=len(metrics)
+        long,
+        [F.col("value"), F.col("customer_id")],
+        ["metric"],
+        "__r",
+        size_col="__n",
+        num_partitions=partitions_for(df.sparkSession, rows * len(metrics) if rows else None),
+        max_groups=len(metrics),
     )
     score = None
     for m, (_, k) in specs.items():
@@ -225,10 +239,10 @@ def add_rank_scores(df: DataFrame, specs: dict[str, tuple[str, int]]) -> DataFra
 
 def score_customers(rfm: DataFrame) -> DataFrame:
     """Scores, code, segment, lifetime value and tier for every customer."""
-    edges = recency_edges(rfm)
+    edges, n = recency_edges_and_count(rfm)
     scored = rfm.withColumn("r_score", value_quantile_score("recency", edges)).withColumn("clv", clv_expr())
     scored = add_rank_scores(
-        scored, {"frequency": ("f_score", 5), "monetary": ("m_score", 5), "clv": ("tier_order", 4)}
+        scored, {"frequency": ("f_score", 5), "monetary": ("m_score", 5), "clv": ("tier_order", 4)}, rows=n
     )
     tiers = F.array(*[F.lit(t) for t in CLV_TIERS])
     return scored.select(
