@@ -13,6 +13,7 @@ import heapq
 import json
 import os
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 500_000
+CACHED_WORDS = 400_000
+LASTING_WORDS = 150_000  # the first seen, which hold nearly all frequent ones
 CHARS_AT_ONCE = 1 << 21  # of texts split before their new words are encoded
 SHORT = 64  # symbols of a word that is merged together with others
 NEVER = np.int64(1) << 31
@@ -66,9 +68,9 @@ class WordEncoder:
         for a, b, t, ok in zip(left.tolist(), right.tolist(), made.tolist(), apart.tolist()):
             reachable[t] = ok and reachable[a] and reachable[b]
         self.guesses = {t: i for t, i in self.vocab.items() if reachable[i]}
-        self.longest: dict[str, int] = {}  # guess that starts with these two characters
+        self.longest: dict[str, int] = {}  # guess that starts with these four characters
         for g in self.guesses:
-            self.longest[g[:2]] = max(len(g), self.longest.get(g[:2], 0))
+            self.longest[g[:4]] = max(len(g), self.longest.get(g[:4], 0))
         self.cache = {s: np.array([i], "<i4").tobytes() for s, i in self.special.items()}
 
     def stay_apart(self, left: np.ndarray, right: np.ndarray, limit: np.ndarray | None = None) -> np.ndarray:
@@ -94,20 +96,34 @@ class WordEncoder:
             open_ = open_[~crossed & (np.maximum(ra, rb) >= 0)]
         return ok
 
-    def guess(self, word: str) -> list[int] | None:
-        """The longest known pieces from left to right; none if a symbol is unknown."""
-        word += self.suffix
-        out, i, n, last = [], 0, len(word), len(word) - len(self.suffix) - 1
-        while i < n:
-            for j in range(min(n, i + self.longest.get(word[i : i + 2], 1)), i, -1):
+    def guess(self, words: list[str]) -> tuple[list[int], list[int]]:
+        """The longest known pieces of each word from left to right, and how many it has.
+
+        A word with an unknown symbol has none.
+        """
+        out: list[int] = []
+        sizes: list[int] = []
+        known, longest, suffix = self.guesses.get, self.longest.get, self.suffix
+        for word in words:
+            start, i, last = len(out), 0, len(word) - 1
+            word += suffix
+            n = len(word)
+            while i < n:
+                j = i + longest(word[i : i + 4], 3)
+                if j > n:
+                    j = n
                 # The last symbol and the suffix are one: no piece ends between them.
-                if (j <= last or j == n) and (t := self.guesses.get(word[i:j])) is not None:
+                while (t := known(word[i:j])) is None or last < j < n:
+                    j -= 1
+                    if j <= i:
+                        break
+                if t is None or j <= i:
+                    del out[start:]
                     break
-            else:
-                return None
-            out.append(t)
-            i = j
-        return out
+                out.append(t)
+                i = j
+            sizes.append(len(out) - start)
+        return out, sizes
 
     def letters(self, word: str) -> list[int]:
         ids = [self.vocab.get(c) for c in word[:-1]] + [self.vocab.get(word[-1] + self.suffix)]
@@ -158,9 +174,8 @@ class WordEncoder:
 
     def learn(self, words: list[str]) -> list[bytes]:
         """Token ids of new words, given as byte symbols."""
-        guesses = [self.guess(w) for w in words]
-        sizes = np.array([len(g) if g else 0 for g in guesses], np.int64)
-        flat = np.array([t for g in guesses if g for t in g], np.int64)
+        guesses, counts = self.guess(words)
+        flat, sizes = np.array(guesses, np.int64), np.array(counts, np.int64)
         owner = np.repeat(np.arange(len(words)), sizes)
         inner = np.flatnonzero(owner[1:] == owner[:-1])
         failed = sizes == 0
@@ -169,10 +184,12 @@ class WordEncoder:
         letters = {i: self.letters(words[i]) for i in wrong}
         short = [i for i in wrong if len(letters[i]) <= SHORT]
         exact = dict(zip(short, self.merge_short([letters[i] for i in short])))
-        return [
-            np.array(g if not bad else exact[i] if i in exact else self.merge(letters[i]), "<i4").tobytes()
-            for i, (g, bad) in enumerate(zip(guesses, failed.tolist()))
-        ]
+        ends = np.cumsum(4 * sizes).tolist()
+        data = flat.astype("<i4").tobytes()
+        out = [data[a:b] for a, b in zip([0, *ends], ends)]
+        for i in wrong:
+            out[i] = np.array(exact[i] if i in exact else self.merge(letters[i]), "<i4").tobytes()
+        return out
 
     def split(self, text: str) -> list[str]:
         """Words of a text without special tokens; other than plain ones as byte symbols."""
@@ -204,7 +221,7 @@ class WordEncoder:
                 if size > CHARS_AT_ONCE:
                     break
             if len(self.cache) > CACHED_WORDS:
-                self.cache = {s: np.array([i], "<i4").tobytes() for s, i in self.special.items()}
+                self.cache = dict(islice(self.cache.items(), LASTING_WORDS))
             known = self.cache
             if new := list({w for words in split for w in words if w not in known}):
                 known.update(zip(new, self.learn([self.as_symbols(w) for w in new])))
