@@ -47,9 +47,10 @@ def shortest_decimal(col: Column | str, max_digits: int = 9) -> Column:
         scale = float(10**k)
         m = F.rint(c * F.lit(scale))
         found = (m / F.lit(scale)) == c
-        value = (m.try_cast(T.DecimalType(18, 0)) * F.lit(Decimal(1).scaleb(-k))).try_cast(PRICE_DECIMAL)
+        value = (m.cast(T.DecimalType(18, 0)) * F.lit(Decimal(1).scaleb(-k))).cast(PRICE_DECIMAL)
         expr = F.when(found, value) if expr is None else expr.when(found, value)
-    return expr.otherwise(c.try_cast(PRICE_DECIMAL))
+    # A price too large for the type is an error, not a line that silently leaves all sums.
+    return F.when(~F.isnan(c), expr.otherwise(c.cast(PRICE_DECIMAL)))
 
 
 def exact_line_total(quantity: Column | str, price: Column | str) -> Column:
@@ -65,4 +66,5 @@ def safe_ratio(num: Column, den: Column) -> Column:
 
 def pct(num: Column, den: Column) -> Column:
     """100 x num / den, null when den is 0."""
-    return F.lit(100.0) * safe_ratio(num, den)
+    # Multiplied first: halves such as 23 of 80 (28.75) then stay exact for rounding.
+    return safe_ratio(F.lit(100.0) * num.cast("double"), den)

@@ -200,10 +200,12 @@ def dataset_summary(lines: DataFrame) -> DataFrame:
 
 
 def monthly_orders(lines: DataFrame) -> DataFrame:
-    """Distinct invoices per calendar month (copies cannot change a distinct count)."""
+    """Distinct invoices per calendar month (copies cannot change a distinct count).
+
+    A month whose lines all lack an invoice has 0 orders.
+    """
     return (
-        lines.filter(F.col("invoice").isNotNull())
-        .select(F.trunc("invoice_date", "month").alias("month"), "invoice")
+        lines.select(F.trunc("invoice_date", "month").alias("month"), "invoice")
         .groupBy("month")
         .agg(F.count_distinct("invoice").alias("orders"))
         .orderBy("month")

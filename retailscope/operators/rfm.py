@@ -158,7 +158,10 @@ def rfm_from_totals(totals: DataFrame, reference_ts: Column) -> DataFrame:
     """Recency (whole days to the reference time), frequency, rounded monetary."""
     return totals.select(
         "customer_id",
-        F.timestamp_diff("DAY", F.col("last_ts"), reference_ts).cast("bigint").alias("recency"),
+        # Whole 24-hour periods between wall-clock times, whatever the session's time zone.
+        F.extract(F.lit("DAY"), reference_ts.cast("timestamp_ntz") - F.col("last_ts").cast("timestamp_ntz"))
+        .cast("bigint")
+        .alias("recency"),
         F.col("frequency").cast("bigint").alias("frequency"),
         round_half_even(F.col("spend").cast("double"), 2).alias("monetary"),
         F.col("home.country").alias("country"),

@@ -81,7 +81,7 @@ def mann_whitney(long: DataFrame, keys: Sequence[str] = ("metric",)) -> DataFram
         F.count_if(F.col("in_market")).alias("c1"),
     )
     per = ties.groupBy(*keys).agg(
-        F.sum(F.col("c1") * (F.col("lo") + F.col("hi")) / 2.0).alias("r1"),
+        F.sum(F.col("c1").cast("double") * (F.col("lo") + F.col("hi")) / 2.0).alias("r1"),
         F.sum(F.col("c").cast("double") ** 3 - F.col("c").cast("double")).alias("tie"),
         F.sum("c1").alias("n1"),
         (F.sum("c") - F.sum("c1")).alias("n2"),
@@ -96,7 +96,7 @@ def mann_whitney(long: DataFrame, keys: Sequence[str] = ("metric",)) -> DataFram
         *keys,
         F.col("n1").cast("bigint").alias("n1"),
         F.col("n2").cast("bigint").alias("n2"),
-        F.when(F.col("n1") > 0, u1).alias("u1"),
+        u1.alias("u1"),
         z.alias("z"),
     )
     return out.withColumn("p", normal_pvalue(F.col("z")))
@@ -261,7 +261,7 @@ def pooled_market_tests(
         "*",
         *welch_columns(),
         cohens_d_columns().alias("d"),
-        F.when(F.col("n1") > 0, u1).alias("u1"),
+        u1.alias("u1"),
         F.when(ok, (F.abs(u1 - nn1 * nn2 / 2.0) - 0.5) / sigma).alias("z"),
     )
     t = t.withColumn("t_p", t_test_pvalue(F.col("t"), F.col("df"))).withColumn("u_p", normal_pvalue(F.col("z")))

@@ -111,7 +111,9 @@ def write_csv(df: DataFrame, path: str) -> str:
     Parts are written in parallel (no funnel into one task); an empty selection
     still produces a file holding just the header.
     """
-    df.write.mode("overwrite").option("header", True).csv(path)
+    # Country text is exported as stored: the writer would else trim its spaces.
+    spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    df.write.mode("overwrite").options(header=True, **spaces).csv(path)
     return path
 
 

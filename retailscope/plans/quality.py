@@ -101,13 +101,15 @@ def clean_retail_lines(spark: SparkSession, data_dir: str, out_dir: str | None =
         *CLEAN_COLUMNS, F.col("amount").cast("double").alias("line_total")
     )
     write_lines_table(lines, out)
-    return spark.read.parquet(out).select(*CLEAN_COLUMNS, "line_total")
+    return spark.read.schema(lines.schema).parquet(out).select(*CLEAN_COLUMNS, "line_total")
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every removed line once with the first rule it fails."""
     out = out_dir or scratch_path(spark, "quarantine")
-    C.quarantine_lines(raw_lines(spark, data_dir)).write.mode("overwrite").partitionBy("reason").parquet(out)
-    return spark.read.parquet(out).select(
+    bad = C.quarantine_lines(raw_lines(spark, data_dir))
+    bad.write.mode("overwrite").partitionBy("reason").parquet(out)
+    # With its schema given, a table without bad lines reads as empty.
+    return spark.read.schema(bad.schema).parquet(out).select(
         "line_no", "reason", "invoice", "quantity", "price", "customer_id", "country"
     )

@@ -1,3 +1,3 @@
 -- monthly_orders: reference SQL (DuckDB) over the shared clean/customer definitions.
 SELECT CAST(date_trunc('month', invoice_date) AS DATE) AS month, count(DISTINCT invoice) AS orders
-FROM clean WHERE invoice IS NOT NULL GROUP BY 1
+FROM clean GROUP BY 1

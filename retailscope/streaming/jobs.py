@@ -54,11 +54,11 @@ def stream_monthly_orders(
     """Start the orders-per-month job; results are versions of ``state_dir/orders``."""
     lines = read_line_stream(spark, landing_dir, max_files_per_trigger)
     pairs = (
-        lines.filter(passes_all_rules() & F.col("invoice").isNotNull())
+        lines.filter(passes_all_rules())
         .select(F.trunc("invoice_date", "month").alias("month"), "invoice")
         .dropDuplicates(["month", "invoice"])
     )
-    counts = pairs.groupBy("month").agg(F.count(F.lit(1)).alias("orders"))
+    counts = pairs.groupBy("month").agg(F.count("invoice").alias("orders"))
     table = os.path.join(state_dir, "orders")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
