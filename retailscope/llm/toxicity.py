@@ -178,7 +178,11 @@ def fit(texts: list[str | None], toxic: Iterable[int]) -> ToxicityModel:
     the share of toxic ones.
     """
     texts, toxic = [t or "" for t in texts], np.array(list(toxic), np.int64)
-    model = ToxicityModel(word_levels(texts[::2], toxic[::2]), np.zeros((5, 2)), np.zeros((2, 2)))
+    half = np.empty(len(toxic), np.int64)  # of each label's documents
+    for y in (0, 1):
+        half[toxic == y] = np.arange((toxic == y).sum()) % 2
+    one, two = ([t for t, h in zip(texts, half) if h == x] for x in (0, 1))
+    model = ToxicityModel(word_levels(one, toxic[half == 0]), np.zeros((5, 2)), np.zeros((2, 2)))
     rows, labels = [], []
     for text, y in zip(texts, toxic):
         words = WORD.findall(text.lower())
@@ -191,8 +195,8 @@ def fit(texts: list[str | None], toxic: Iterable[int]) -> ToxicityModel:
                 labels.append([int(y and x >= 3) for x in part])
     if rows:
         model.emission, model.transition = fit_chain(np.array(rows[:SEQUENCES]), np.array(labels[:SEQUENCES]))
-    x = np.array([model.tag(t)[0] for t in texts[1::2]]).reshape(-1, 4)
-    y = toxic[1::2]
+    x = np.array([model.tag(t)[0] for t in two]).reshape(-1, 4)
+    y = toxic[half == 1]
     rate = (toxic.sum() + 0.5) / (len(toxic) + 1)
     model.curve[0] = math.log(rate / (1 - rate))
     for _ in range(50 if len(set(y.tolist())) == 2 else 0):
