@@ -19,6 +19,8 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.evaluation import ClusteringEvaluator
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -327,6 +329,17 @@ def _silhouette_of(refs: DataFrame, sums: DataFrame, sizes: DataFrame) -> DataFr
     return per.select("ref", s.alias("s"))
 
 
+def squared_silhouette(feats: DataFrame, labels: DataFrame) -> float | None:
+    """Mean silhouette of all customers with squared distances, in time linear in their number.
+
+    Null with fewer than two clusters.
+    """
+    if labels.select("cluster").distinct().count() < 2:
+        return None
+    points = VectorAssembler(inputCols=list(Z_COLS), outputCol="z").transform(feats.join(labels, "customer_id"))
+    return ClusteringEvaluator(featuresCol="z", predictionCol="cluster").evaluate(points)
+
+
 def silhouette(
     features: DataFrame, labels: DataFrame, sample: int | None = None, chunk: int = 10_000, seed: int = 7
 ) -> DataFrame:

@@ -44,22 +44,18 @@ def approx_silhouette(spark: SparkSession, data_dir: str, sample: int = 10_000)
     return out.select("silhouette", F.col("scored").alias("sampled"), "clusters")
 
 
-def k_sweep(
-    spark: SparkSession, data_dir: str, ks=range(2, 11), restarts: int = 10, seed: int = 42, sample: int = 10_000
-) -> DataFrame:
-    """Within-cluster sum of squares and silhouette (sampled above ``sample``) per k."""
-    cust = customers(spark, data_dir)
-    feats = checkpoint(K.standardise(cust))
+def k_sweep(spark: SparkSession, data_dir: str, ks=range(2, 11), restarts: int = 10, seed: int = 42) -> DataFrame:
+    """Within-cluster sum of squares and silhouette of squared distances, over all customers, per k."""
+    feats = checkpoint(K.standardise(customers(spark, data_dir)))
     rows = []
     for k in ks:
         labels, wcss = K.kmeans(feats, k, restarts, seed)
-        sil = K.silhouette(feats, labels, sample=sample).first()
-        rows.append((int(k), float(wcss), sil["silhouette"], int(sil["scored"])))
+        rows.append((int(k), float(wcss), K.squared_silhouette(feats, labels)))
     # The first k with the highest silhouette is flagged; the report still shows every k.
     scores = [r[2] for r in rows if r[2] is not None]
     best = next((r[0] for r in rows if scores and r[2] == max(scores)), None)
     rows = [(*r, r[0] == best) for r in rows]
-    return spark.createDataFrame(rows, "k int, inertia double, silhouette double, scored long, best boolean")
+    return spark.createDataFrame(rows, "k int, inertia double, squared_silhouette double, best boolean")
 
 
 def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from retailscope.operators import clustering as K
 from retailscope.plans import clusters as CP
 from retailscope.plans import markets as MK
 from retailscope.plans.inputs import clean, customers
@@ -54,3 +55,17 @@ def test_k_sweep_reports_every_k(spark, data_root):
     assert all(r["inertia"] >= 0 for r in out)
     assert [r["inertia"] for r in out] == sorted([r["inertia"] for r in out], reverse=True)
     assert sum(r["best"] for r in out) == 1
+
+
+def test_squared_silhouette(spark):
+    points = [(1, 0.0), (2, 1.0), (3, 10.0), (4, 12.0)]
+    feats = spark.createDataFrame([(i, x, 0.0, 0.0) for i, x in points], "customer_id long, z_recency double, z_frequency double, z_monetary double")
+    labels = spark.createDataFrame([(i, int(x > 5)) for i, x in points], "customer_id long, cluster int")
+
+    def one(x, own, other):
+        a, b = (x - own) ** 2, sum((x - y) ** 2 for y in other) / 2
+        return (b - a) / max(a, b)
+
+    want = (one(0, 1, (10, 12)) + one(1, 0, (10, 12)) + one(10, 12, (0, 1)) + one(12, 10, (0, 1))) / 4
+    assert abs(K.squared_silhouette(feats, labels) - want) < 1e-9
+    assert K.squared_silhouette(feats, labels.withColumn("cluster", F.lit(0))) is None
