@@ -53,6 +53,37 @@ def test_repeated_lines(spark):
     assert lines.repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_lines_with_changed_words(spark):
+    """Made-up lines of 5 to 60 words with up to a sixth of them changed, and short ones with a changed letter."""
+    rng = random.Random(8)
+    pairs = []
+    for i in range(240):
+        line = words(rng.randrange(5, 60), i, 9000).split()
+        other = list(line)
+        for k in rng.sample(range(len(line)), max(1, len(line) // 6)):
+            other[k] = f"v{rng.randrange(9000)}"
+        pairs.append((" ".join(line), " ".join(other)))
+    pairs += [(f"{i}abcdefg", f"{i}abXdefg") for i in range(100, 140)]
+    # A passage that all lines share must not hide which of them are alike.
+    passage = words(30, 999, 9000)
+    pairs += [(f"{passage} {words(40, 1000 + i, 9000)}", f"{passage} new {words(40, 1000 + i, 9000)}") for i in range(80)]
+    similar = {i for i, (a, b) in enumerate(pairs) if edits(a.lower(), b.lower()) <= max(len(a), len(b)) // 5}
+    rows = [(2 * i + k, x) for i, pair in enumerate(pairs) for k, x in enumerate(pair)]
+    found = {r["doc_id"] for r in lines.repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect() if r["n_removed"]}
+    late = {2 * i + 1 for i in similar if i < 240 or i >= 280}
+    assert len(similar) > 300 and len(found & late) >= 0.99 * len(late)
+    assert all(2 * i in found or 2 * i + 1 in found for i in range(240, 280))
+
+
 @pytest.mark.parametrize("hot", [2, 50_000])
 def test_repeated_substrings(spark, docs, hot):
     rows = [(r["doc_id"], r["text"]) for r in docs.collect()] + [(20, "ab" * 150), (21, "é" * 150)]
