@@ -196,6 +196,8 @@ def _lloyd_all(
         active = still
         if not active:
             break
+    if active:
+        raise RuntimeError(f"k-means with k={k}: means of {len(active)} restarts still move after {max_iter} passes")
     return centers, inertia, sizes
 
 

@@ -27,6 +27,12 @@ def test_planted_clusters_are_recovered(spark):
     assert top == 3
 
 
+def test_unfinished_means_are_an_error(spark):
+    df, _ = planted(spark, spread=3)
+    with pytest.raises(RuntimeError, match="still move"):
+        K.kmeans(df.drop("truth"), 4, 2, 42, max_iter=1)
+
+
 def test_every_customer_is_nearest_to_its_own_mean(spark, data_root):
     feats = CP.standardise_features(spark, f"{data_root}/sf0.001")
     labels, _ = K.kmeans(feats, 4, 3, 42)
