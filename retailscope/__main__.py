@@ -25,6 +25,7 @@ from retailscope.plans import (
     cohorts,
     dashboard,
     incremental,
+    lifecycle,
     market_report,
     markets,
     quality,
@@ -32,7 +33,7 @@ from retailscope.plans import (
     significance,
 )
 
-MODULES = (quality, scoring, dashboard, markets, cohorts, significance, clusters, market_report, incremental)
+MODULES = (quality, scoring, dashboard, markets, cohorts, significance, clusters, market_report, incremental, lifecycle)
 
 
 def jobs() -> dict:

@@ -113,11 +113,11 @@ def quarantine_lines(raw: DataFrame) -> DataFrame:
     )
 
 
-def funnel_from_counts(counts: DataFrame) -> DataFrame:
-    """Turn one row of ``total`` and per-rule ``removed_<rule>`` counts into the funnel.
+def funnel_from_counts(counts: DataFrame, *keys: str) -> DataFrame:
+    """Turn each row of ``total`` and per-rule ``removed_<rule>`` counts into a funnel.
 
     The cumulative ``rows_in`` is a running total over four rows, computed
-    from the one-row input without any window over data.
+    from one input row without any window over data.  ``keys`` stay as they are.
     """
     rows = []
     removed_before = F.lit(0).cast("bigint")
@@ -134,7 +134,7 @@ def funnel_from_counts(counts: DataFrame) -> DataFrame:
             )
         )
         removed_before = removed_before + removed
-    return counts.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    return counts.select(*keys, F.explode(F.array(*rows)).alias("r")).select(*keys, "r.*")
 
 
 def cleaning_funnel(raw: DataFrame) -> DataFrame:
@@ -157,3 +157,14 @@ def bad_row_audit(raw: DataFrame) -> DataFrame:
         F.count_if(F.col("price") <= 0).alias("bad_price"),
         F.count_if(fails_cancelled()).alias("cancelled"),
     )
+
+
+def cleaning_funnel_by_month(raw: DataFrame) -> DataFrame:
+    """The cleaning funnel of each invoice month: four rows for every month with lines."""
+    lines = dedupe_lines(raw.select("line_no", "customer_id", "invoice", "quantity", "price", "invoice_date"))
+    reason = first_failing_rule()
+    counts = lines.groupBy(F.trunc("invoice_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("total"),
+        *[F.count_if(reason == F.lit(rule)).alias(f"removed_{rule}") for rule in RULES],
+    )
+    return funnel_from_counts(counts, "month")

@@ -130,3 +130,12 @@ def cohort_span(indexed: DataFrame) -> DataFrame:
         F.count_distinct("cohort_month").alias("cohorts"),
         F.max("cohort_index").alias("max_index"),
     )
+
+
+# Ages that the milestone chart shows, in months.
+MILESTONES = (0, 1, 2, 3, 6, 12, 18, 24)
+
+
+def retention_milestones(curve: DataFrame) -> DataFrame:
+    """Average retention at those milestone ages that some cohort has reached."""
+    return curve.filter(F.col("cohort_index").isin(*MILESTONES)).select("cohort_index", "avg_retention")

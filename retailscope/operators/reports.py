@@ -342,3 +342,28 @@ def describe(cust: DataFrame, metrics: Sequence[str] = ("recency", "frequency",
         *[round_half_even(c, 2).alias(c) for c in ("mean", "std", "min", "p25", "p50", "p75", "max")],
         "__o",
     ).orderBy("__o").drop("__o")
+
+
+def segment_recommendations(
+    members: DataFrame,
+    protect_rate: float = PROTECT_RATE,
+    winback_rate: float = WINBACK_RATE,
+    convert_rate: float = CONVERT_RATE,
+) -> DataFrame:
+    """Size, spend, action and campaign goals of each segment among a market's members."""
+    seg, customers, revenue = F.col("segment"), F.col("customers"), F.col("revenue")
+    sizes = members.groupBy("segment").agg(
+        F.count(F.lit(1)).alias("customers"), F.avg("monetary").alias("avg_monetary"), F.sum("monetary").alias("revenue")
+    )
+    won = F.when(seg == "At Risk", F.lit(winback_rate)).when(seg == "New Customers", F.lit(convert_rate))
+    kept = F.when(seg == "Champions", F.lit(protect_rate)).when(seg == "At Risk", F.lit(winback_rate))
+    return sizes.select(
+        "segment",
+        "customers",
+        round_half_even(pct(customers, F.sum("customers").over(_whole())), 1).alias("customer_pct"),
+        "avg_monetary",
+        "revenue",
+        action_expr("segment").alias("action"),
+        F.rint(won * customers).cast("bigint").alias("target_customers"),
+        (kept * revenue).alias("target_revenue"),
+    )

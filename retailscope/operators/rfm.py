@@ -58,6 +58,9 @@ DEFAULT_ACTION = "Standard"
 # Lifetime-value tiers, lowest quartile first.
 CLV_TIERS = ("Bronze", "Silver", "Gold", "Platinum")
 
+# Values that are scored by rank, with their score's column and number of bins.
+RANK_SCORES = {"frequency": ("f_score", 5), "monetary": ("m_score", 5), "clv": ("tier_order", 4)}
+
 CUSTOMER_COLUMNS = (
     "customer_id",
     "recency",
@@ -121,16 +124,10 @@ def reference_literal(lines: DataFrame) -> Column:
     return F.lit(ts.isoformat(sep=" ")).cast(T.TimestampNTZType())
 
 
-def customer_totals(lines: DataFrame) -> DataFrame:
-    """Per customer: exact spend, distinct invoices, last purchase and home country.
-
-    ``lines`` are clean lines that may still hold redelivered copies; they are
-    collapsed here on the same partitioning as the invoice aggregate.  The
-    shuffle carries quantity and price as stored; the exact decimal line
-    total is computed after it, in the parallel aggregation tasks.
-    """
+def lines_by_invoice(lines: DataFrame) -> DataFrame:
+    """Each line once with its exact ``amount``, ``last_ts`` and ``home``, partitioned by customer and invoice."""
     home = F.when(F.col("country").isNotNull(), F.struct("line_no", "country"))
-    per_line = (
+    return (
         lines.select("customer_id", "invoice", "line_no", "quantity", "price", "invoice_date", "country")
         .repartition("customer_id", "invoice")
         .withColumn("amount", exact_line_total("quantity", "price"))
@@ -141,7 +138,17 @@ def customer_totals(lines: DataFrame) -> DataFrame:
             F.min(home).alias("home"),
         )
     )
-    per_invoice = per_line.groupBy("customer_id", "invoice").agg(
+
+
+def customer_totals(lines: DataFrame) -> DataFrame:
+    """Per customer: exact spend, distinct invoices, last purchase and home country.
+
+    ``lines`` are clean lines that may still hold redelivered copies; they are
+    collapsed here on the same partitioning as the invoice aggregate.  The
+    shuffle carries quantity and price as stored; the exact decimal line
+    total is computed after it, in the parallel aggregation tasks.
+    """
+    per_invoice = lines_by_invoice(lines).groupBy("customer_id", "invoice").agg(
         F.sum("amount").alias("amount"),
         F.max("last_ts").alias("last_ts"),
         F.min("home").alias("home"),
@@ -154,9 +161,10 @@ def customer_totals(lines: DataFrame) -> DataFrame:
     )
 
 
-def rfm_from_totals(totals: DataFrame, reference_ts: Column) -> DataFrame:
-    """Recency (whole days to the reference time), frequency, rounded monetary."""
+def rfm_from_totals(totals: DataFrame, reference_ts: Column, *further: Column) -> DataFrame:
+    """Recency (whole days to the reference time), frequency, rounded monetary, and any ``further`` columns."""
     return totals.select(
+        *further,
         "customer_id",
         # Whole 24-hour periods between wall-clock times, whatever the session's time zone.
         F.extract(F.lit("DAY"), reference_ts.cast("timestamp_ntz") - F.col("last_ts").cast("timestamp_ntz"))
@@ -209,46 +217,58 @@ def clv_expr() -> Column:
     )
 
 
-def add_rank_scores(df: DataFrame, specs: dict[str, tuple[str, int]], rows: int | None = None) -> DataFrame:
+def add_rank_scores(
+    df: DataFrame,
+    specs: dict[str, tuple[str, int]],
+    rows: int | None = None,
+    within: Sequence[str] = (),
+    max_within: int = 1,
+) -> DataFrame:
     """Several rank-quantile scores from one distributed sort.
 
     ``specs`` maps a value column to (score column, k).  Values are unpivoted
     to (metric, value, customer_id) rows and ranked within each metric in a
     single range-partitioned pass; the scores are pivoted back per customer.
+    With columns ``within``, which take at most ``max_within`` values, customers
+    are ranked separately for each of these values.
     """
+    keys = [*within, "customer_id"]
     metrics = list(specs)
     arr = F.array(
         *[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics]
     )
-    long = df.select("customer_id", F.explode(arr).alias("kv")).select("customer_id", "kv.metric", "kv.value")
+    long = df.select(*keys, F.explode(arr).alias("kv")).select(*keys, "kv.metric", "kv.value")
     ranked = ordinal_rank(
         long,
         [F.col("value"), F.col("customer_id")],
-        ["metric"],
+        [*within, "metric"],
         "__r",
         size_col="__n",
         num_partitions=partitions_for(df.sparkSession, rows * len(metrics) if rows else None),
-        max_groups=len(metrics),
+        max_groups=len(metrics) * max_within,
     )
     score = None
     for m, (_, k) in specs.items():
         b = rank_bin("__r", "__n", k)
         score = F.when(F.col("metric") == m, b) if score is None else score.when(F.col("metric") == m, b)
-    wide = ranked.withColumn("__s", score).groupBy("customer_id").agg(
+    wide = ranked.withColumn("__s", score).groupBy(*keys).agg(
         *[F.max(F.when(F.col("metric") == m, F.col("__s"))).alias(col) for m, (col, _) in specs.items()]
     )
-    return df.join(wide, "customer_id")
+    return df.join(wide, keys)
 
 
 def score_customers(rfm: DataFrame) -> DataFrame:
     """Scores, code, segment, lifetime value and tier for every customer."""
     edges, n = recency_edges_and_count(rfm)
     scored = rfm.withColumn("r_score", value_quantile_score("recency", edges)).withColumn("clv", clv_expr())
-    scored = add_rank_scores(
-        scored, {"frequency": ("f_score", 5), "monetary": ("m_score", 5), "clv": ("tier_order", 4)}, rows=n
-    )
+    scored = add_rank_scores(scored, RANK_SCORES, rows=n)
+    return scored.select(*customer_columns())
+
+
+def customer_columns() -> list[Column | str]:
+    """The customer table's columns from the four scores and the values behind them."""
     tiers = F.array(*[F.lit(t) for t in CLV_TIERS])
-    return scored.select(
+    return [
         "customer_id",
         "recency",
         "frequency",
@@ -264,7 +284,7 @@ def score_customers(rfm: DataFrame) -> DataFrame:
         "clv",
         F.element_at(tiers, F.col("tier_order")).alias("clv_tier"),
         "country",
-    )
+    ]
 
 
 def reference_from_totals(totals: DataFrame) -> Column:

@@ -50,6 +50,11 @@ def retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.retention_curve(_cells(spark, data_dir))
 
 
+def retention_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average retention at the milestone ages, one row each, for the milestone chart."""
+    return H.retention_milestones(H.retention_curve(_cells(spark, data_dir)))
+
+
 def retention_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of cohorts and mean retention at milestone ages."""
     counts = H.cohort_counts(_indexed(spark, data_dir))

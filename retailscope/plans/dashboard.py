@@ -87,6 +87,11 @@ def campaign_sizing(spark: SparkSession, data_dir: str, market: str = DEFAULT_MA
     return Rp.campaign_sizing(flagged_customers(spark, data_dir, market).filter(F.col("in_market")))
 
 
+def segment_recommendations(spark: SparkSession, data_dir: str, market: str = DEFAULT_MARKET) -> DataFrame:
+    """Action table of a market: customers, revenue, recommended action and campaign goals per segment."""
+    return Rp.segment_recommendations(flagged_customers(spark, data_dir, market).filter(F.col("in_market")))
+
+
 def top_customers(spark: SparkSession, data_dir: str, n: int | None = None, market: str | None = None) -> DataFrame:
     """Highest lifetime values overall or within a market, ties to the smaller customer id."""
     cust, lines = customers_and_lines(spark, data_dir)

@@ -35,6 +35,11 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.cleaning_funnel(raw_lines(spark, data_dir))
 
 
+def cleaning_funnel_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaning funnel per invoice month, to see when dirty lines arrive."""
+    return C.cleaning_funnel_by_month(raw_lines(spark, data_dir))
+
+
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size of the clean data: lines, exact revenue, customers, invoices, countries and time range."""
     return _dataset_summary(clean(spark, data_dir, dedupe=True))

@@ -2,11 +2,11 @@
 
 import pytest
 
-from retailscope.plans import clusters, cohorts, dashboard, markets, quality, scoring, significance
+from retailscope.plans import clusters, cohorts, dashboard, lifecycle, markets, quality, scoring, significance
 from retailscope.plans.oracles import oracle_queries
 from tests.helpers import assert_frames_match, duck_over
 
-MODULES = (quality, scoring, dashboard, markets, cohorts, significance, clusters)
+MODULES = (quality, scoring, dashboard, markets, cohorts, significance, clusters, lifecycle)
 ORACLES = oracle_queries()
 
 
