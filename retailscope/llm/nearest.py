@@ -6,6 +6,9 @@ index of its own.  If two codes differ in at most ``r`` bits, one of their subst
 ``r // SUBSTRINGS``.  So a query visits those places of each index that can hold such a substring, checks the
 whole code of what lies there, and computes the inner product only of what is within the radius.
 
+Queries first search a small share of the vectors, then ever larger ones.  What they found bounds what can
+still be among their nearest, so that the tasks hand on a few vectors for each query, however many there are.
+
 The radius is learned too: it is the one within which the true neighbours of sampled vectors lie.
 Queries that have found too little repeat their search with a larger one, in the end with all bits.
 
@@ -29,6 +32,7 @@ SAMPLE_NUMBERS = 4_000_000
 FOUND = 0.95  # share of the sample's neighbours within the radius
 ROWS = 8192  # expected in a place of an index, and compared in one task
 QUERIES = 16384  # that meet them there
+GROWTH = 16  # by which the share of the vectors grows from search to search
 SEED = 41_077
 
 
@@ -81,7 +85,9 @@ def _best(rows: pd.DataFrame, queries: pd.DataFrame, width: int, radius: int, k:
         for i in range(substring + 1):
             part = np.bitwise_count((differ >> np.uint64(width * i)) & mask) <= radius // SUBSTRINGS
             near &= part if i == substring else ~part
-        products = np.where(near, q @ x.T, -np.inf)
+        products = q @ x.T
+        near &= products >= (some["least"] - 1e-9 * some["least"].abs()).to_numpy()[:, None]
+        products[~near] = -np.inf
         for asking, v, product, n in zip(some["id"], q, products, near.sum(axis=1)):
             if n:
                 least = np.partition(product, -min(n, k))[-min(n, k)]
@@ -98,12 +104,16 @@ def _places(coded: DataFrame, width: int, bits: int, reach: int) -> DataFrame:
     last = lambda i: F.shiftrightunsigned("code", width * i).bitwiseAND(F.lit((1 << bits) - 1).cast("long"))
     parts = F.explode(F.array(*[F.struct(F.lit(i).alias("substring"), last(i).alias("own")) for i in range(SUBSTRINGS)]))
     away = F.expr(f"filter(sequence(0L, {(1 << bits) - 1}L), x -> bit_count(x) <= {reach})")
-    rows = coded.withColumn("part", parts).withColumn("place", F.explode(F.transform(away, lambda x: x.bitwiseXOR(F.col("part.own")))))
-    return rows.select("id", "v", "code", "part.substring", "place")
+    rows = coded.withColumn("part", parts).withColumn("substring", F.col("part.substring")).withColumn("place", F.explode(F.transform(away, lambda x: x.bitwiseXOR(F.col("part.own")))))
+    return rows.drop("part")
+
 
+def _search(index: DataFrame, queries: DataFrame, n: int, width: int, radius: int, k: int) -> DataFrame:
+    """The ``k`` best of ``n`` vectors within the radius of each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
-def _search(index: DataFrame, queries: DataFrame, bits: int, width: int, radius: int, k: int) -> DataFrame:
-    """The ``k`` best vectors within the radius of each query: ``query_id``, ``rank``, ``vec_id``, ``score``."""
+    Products below a query's ``least`` are left out.
+    """
+    bits = min(width, (n // ROWS).bit_length())
     key = ["substring", "place"]
     members, asking = _places(index, width, bits, 0), _places(queries, width, bits, radius // SUBSTRINGS)
     count = lambda rows, most, name: rows.groupBy(key).agg(F.ceil(F.count("*") / most).alias(name))
@@ -120,12 +130,28 @@ def _search(index: DataFrame, queries: DataFrame, bits: int, width: int, radius:
         return _best(rows, some, width, radius, k)
 
     task = [*key, "x", "y"]
-    pairs = members.select(*task, "id", "v", "code").groupBy(task).cogroup(asking.select(*task, "id", "v", "code").groupBy(task))
+    pairs = members.select(*task, "id", "v", "code").groupBy(task).cogroup(asking.select(*task, "id", "v", "code", "least").groupBy(task))
     found = pairs.applyInPandas(compare, "query_id bigint, vec_id bigint, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
+def _narrowing_search(index: DataFrame, queries: DataFrame, n: int, width: int, radius: int, k: int) -> DataFrame:
+    """The same from all vectors, after searches of smaller shares that find a ``least`` product for each query."""
+    share, least = 1, F.lit(float("-inf")).alias("least")
+    while n > share * ROWS:
+        share *= GROWTH
+    asking = queries.select("*", least)
+    while True:
+        some = index.filter(F.pmod(F.xxhash64("id", F.lit(SEED)), F.lit(share)) == 0)
+        found = stored(_search(some, asking, n // share, width, radius, k), "neighbours")
+        if share == 1:
+            return found
+        known = found.filter(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("known"))
+        asking = queries.join(known, "id", "left").select(*queries.columns, F.coalesce("known", F.lit(float("-inf"))).alias("least"))
+        share //= GROWTH
+
+
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` vectors with the largest inner product for each query, nearest first.
 
@@ -168,10 +194,9 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> Data
 
     index = coded(rows, "vector-codes", True)
     waiting = coded(usable_rows(queries).filter(F.size("v") == size), "query-codes", False)
-    bits = min(width, max(0, (n // ROWS).bit_length()))
     done = None
     while True:
-        found = stored(_search(index, waiting, bits, width, radius, k), "neighbours")
+        found = _narrowing_search(index, waiting, n, width, radius, k)
         full = found.filter(F.col("rank") == k).select(F.col("query_id").alias("id"))
         last = radius >= length
         ready = found if last else found.join(full.withColumnRenamed("id", "query_id"), "query_id", "left_semi")
