@@ -8,7 +8,7 @@ every 200 bytes, so equal strings have equal marks at equal offsets.
 A mark's context holds all 200-byte strings around it.  If the whole context occurs twice, all of
 it goes.  Else, as at the edges of a repeated passage, its strings are named one by one and compared
 with those of the other contexts in the bucket.  Buckets with very many different contexts are
-counted by Spark string by string, all others in one task each.
+counted by Spark string by string, the others in tasks that take many whole buckets at once.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ LENGTH = 200
 GRAM = 64
 REACH = LENGTH - GRAM  # bytes before a marked place at which a string that contains its gram may start
 HOT_CONTEXTS = 50_000  # different ones in a bucket, beyond which one task is too small
+CONTEXTS = 8_000  # of small buckets that one call compares
 CODES = np.random.default_rng(20_503).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -48,10 +49,15 @@ def string_names(names: np.ndarray, start: np.ndarray, end: np.ndarray, salt: np
     return out
 
 
-def window_names(context: bytes) -> np.ndarray:
-    """A number for each 200-byte string of a context."""
-    start = np.arange(max(0, len(context) - LENGTH + 1))
-    return string_names(gram_names(np.frombuffer(context, np.uint8)), start, start + LENGTH).view(np.int64)
+def window_names(contexts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A number for each 200-byte string of the contexts, its context and its offset there."""
+    size = np.array([len(c) for c in contexts], np.int64)
+    count = np.maximum(0, size - LENGTH + 1)
+    owner = np.repeat(np.arange(len(contexts)), count)
+    offset = np.arange(len(owner)) - (np.cumsum(count) - count)[owner]
+    start = offset + (np.cumsum(size) - size)[owner]
+    names = gram_names(np.frombuffer(b"".join(contexts), np.uint8)) if len(owner) else np.empty(0, np.uint64)
+    return string_names(names, start, start + LENGTH).view(np.int64), owner, offset
 
 
 def _marks(text: bytes | None) -> pa.Array:
@@ -79,7 +85,7 @@ def cut_out(texts: pa.Array, places: pa.Array) -> pa.Array:
 
 
 def names_of(contexts: pa.Array) -> pa.Array:
-    return pa.array([window_names(c) for c in contexts.to_pylist()], pa.list_(pa.int64()))
+    return pa.array([window_names([c])[0] for c in contexts.to_pylist()], pa.list_(pa.int64()))
 
 
 def without(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -96,16 +102,13 @@ def without(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array(out, pa.struct([("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())]))
 
 
-def _edges(bucket: pd.DataFrame) -> pd.DataFrame:
-    """Repeated strings of contexts that occur once, from all contexts of a bucket."""
-    names = [window_names(c) for c in bucket["data"]]
-    owner = np.repeat(np.arange(len(names)), [len(x) for x in names])
+def _edges(buckets: pd.DataFrame) -> pd.DataFrame:
+    """Repeated strings of contexts that occur once, from all contexts of some buckets."""
+    flat, owner, offset = window_names(buckets["data"].tolist())
     if not len(owner):
         return pd.DataFrame({"doc": [], "a": [], "b": []}).astype({"doc": "int64", "a": "int32", "b": "int32"})
-    flat = np.concatenate(names)
-    first = np.concatenate([np.arange(len(x)) for x in names])
-    start, doc, n = (bucket[c].to_numpy()[owner] for c in ("start", "doc", "n"))
-    start = start + first
+    start, doc, n = (buckets[c].to_numpy()[owner] for c in ("start", "doc", "n"))
+    start = start + offset
     order = np.lexsort((start, doc, flat))
     f, d, s = flat[order], doc[order], start[order]
     new = np.r_[True, f[1:] != f[:-1]]
@@ -151,7 +154,9 @@ def repeated_substrings(docs: DataFrame, hot_contexts: int = HOT_CONTEXTS) -> Da
         ),
         "edges",
     )
-    few = edges.filter(F.col("different") <= hot_contexts).groupBy("gram").applyInPandas(_edges, "doc bigint, a int, b int")
+    # Whole buckets are put together: many are tiny, and equal strings are repeated wherever they lie.
+    heap = F.pmod("gram", F.lit(max(1, edges.count() // CONTEXTS)))
+    few = edges.filter(F.col("different") <= hot_contexts).groupBy(heap).applyInPandas(_edges, "doc bigint, a int, b int")
     many = edges.filter(F.col("different") > hot_contexts).select("doc", "start", "n", F.posexplode(named("data")).alias("i", "name"))
     many = many.select("doc", (F.col("start") + F.col("i")).alias("a"), "n", "name")
     place = F.struct("doc", "a")
