@@ -16,7 +16,8 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -24,15 +25,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from retailscope.llm.storage import stored
+from retailscope.llm.storage import rows_per_batch, stored
 from retailscope.session import shuffle_partitions
 
 MOST_WORDS = 4
 RANGE_WORDS = 3
-SHARD_BYTES = 32 << 20  # of text whose phrases make up one automaton
-SLICE_BYTES = 2 << 20  # of text that is cut into words at once
+SHARD_BYTES = 4 << 20  # of text whose phrases make up one automaton
+SLICE_BYTES = 1 << 19  # of text that is cut into words at once
 FAN_IN = 256  # automata united in one task, more than two
-FILTER_BITS = 1 << 27
+FILTER_BITS = 1 << 26
+TEXTS = 1000  # handed to Python at once
 
 # What the bytes of a text are: parts of a word (0), blanks between words (1), ends of pieces (2).
 KIND = np.zeros(256, np.uint8)
@@ -48,22 +50,30 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+@lru_cache(maxsize=4)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of ``STEP`` and of its inverse."""
+    out = np.ones((2, size), np.uint64)
+    out[0, 1:], out[1, 1:] = STEP, BACK
+    return tuple(np.cumprod(out, axis=1, dtype=np.uint64))
+
+
 class Shard:
     """The words of some texts: where they are, a number for each, and the piece they lie in."""
 
     def __init__(self, texts: list[bytes]):
-        self.texts: list[bytes] = []
-        parts, piece, at, batch = [], 0, 0, []
-        for i, text in enumerate(texts):
+        parts, slices, piece, at, batch, size = [], [], 0, 0, [], 0
+        for i, text in enumerate(texts, 1):
             batch.append(text)
-            if sum(map(len, batch)) >= SLICE_BYTES or i == len(texts) - 1:
+            size += len(text) + 1
+            if size >= SLICE_BYTES or i == len(texts):
                 data = b"\n".join(batch).lower()
                 start, end, name, pieces = self._words(np.frombuffer(data, np.uint8))
                 parts.append((start + at, end + at, name, pieces + piece))
                 piece += int(pieces[-1]) + 1 if len(pieces) else 0
-                at, batch = at + len(data), []
-                self.texts.append(data)
-        self.data = b"".join(self.texts)
+                at, batch, size = at + len(data), [], 0
+                slices.append(data)
+        self.data = b"".join(slices)
         empty = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.int64))
         self.start, self.end, self.name, self.piece = (np.concatenate(x) for x in zip(*(parts or [empty])))
 
@@ -73,14 +83,10 @@ class Shard:
         edges = np.flatnonzero(np.diff((kind == 0).view(np.int8), prepend=0, append=0))
         start, end = edges[::2], edges[1::2]
         # Differences of running sums are sums over a word; the factor makes them independent of its place.
-        power = np.full(len(data) + 1, STEP, np.uint64)
-        power[:1] = 1
-        power = np.cumprod(power)
-        total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(CODES[data] * power[:-1])])
-        back = np.full(len(data) + 1, BACK, np.uint64)
-        back[:1] = 1
-        name = mix((total[end] - total[start]) * np.cumprod(back)[start] + (end - start).astype(np.uint64))
-        return start, end, name, np.cumsum(kind == 2)[start]
+        power, back = _powers(1 << len(data).bit_length())
+        total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(CODES[data] * power[: len(data)])])
+        name = mix((total[end] - total[start]) * back[start] + (end - start).astype(np.uint64))
+        return start.astype(np.int32), end.astype(np.int32), name, np.cumsum(kind == 2, dtype=np.int32)[start]
 
     def phrases(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         """A number for the ``n`` words from each place on, and whether they lie in one piece."""
@@ -90,8 +96,10 @@ class Shard:
             key = mix(key * np.uint64(STEP) + self.name[i : last + i])
         return key, self.piece[:last] == self.piece[n - 1 : last + n - 1]
 
-    def words(self, at: int, n: int) -> tuple[bytes, ...]:
-        return tuple(self.data[self.start[i] : self.end[i]] for i in range(at, at + n))
+    def vocabulary(self) -> tuple[list[bytes], np.ndarray]:
+        """The different words, and for each word of the texts its place among them."""
+        _, first, ids = np.unique(self.name, return_index=True, return_inverse=True)
+        return [self.data[a:b] for a, b in zip(self.start[first].tolist(), self.end[first].tolist())], ids
 
 
 def _shards(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, Shard]]:
@@ -116,7 +124,10 @@ def _salted(key: np.ndarray, lang: str) -> np.ndarray:
 
 
 def build(phrases: Iterable[tuple[tuple[bytes, ...], int]]) -> list[tuple]:
-    """Automaton of sorted phrases with their counts: states of weight and arcs, the start state last."""
+    """Automaton of phrases with their counts: states of weight and arcs, the start state last.
+
+    Phrases with a common beginning must follow each other, the shorter before the longer.
+    """
     states: list[tuple] = []
     known: dict[tuple, int] = {}
     path: list[list] = [[0, []]]
@@ -181,7 +192,8 @@ def _frequent_bits(texts: DataFrame, least: int) -> np.ndarray:
     slot = F.pmod("key", F.lit(FILTER_BITS))
     # At most FILTER_BITS / 64 rows, whatever the size of the texts.
     rows = counts.groupBy(F.shiftright(slot, 6).alias("i")).agg(F.expr(f"bit_or(shiftleft(1L, cast(pmod(key, {FILTER_BITS}) & 63 as int)))").alias("bits"))
-    found = rows.toArrow()
+    with rows_per_batch(texts.sparkSession, TEXTS):
+        found = rows.toArrow()
     bits = np.zeros(FILTER_BITS // 64, np.int64)
     bits[found["i"].to_numpy()] = found["bits"].to_numpy()
     return bits
@@ -204,6 +216,7 @@ def phrase_automata(texts: DataFrame, least: int) -> tuple[DataFrame, DataFrame]
         for lang, shard in _shards(batches):
             pairs, inside = shard.phrases(2)
             pairs = frequent(pairs, lang) & inside
+            words, ids = shard.vocabulary()
             found = []
             for n in range(1, MOST_WORDS + 1):
                 keys, _ = shard.phrases(n)
@@ -211,10 +224,19 @@ def phrase_automata(texts: DataFrame, least: int) -> tuple[DataFrame, DataFrame]
                 good = frequent(keys, lang) if n == 1 else np.logical_and.reduce([pairs[i : len(keys) + i] for i in range(n - 1)])
                 at = np.flatnonzero(good)
                 _, first, counts = np.unique(keys[at], return_index=True, return_counts=True)
-                part = (shard.phrases(min(n, RANGE_WORDS))[0][at[first]] % np.uint64(ranges)).tolist()
-                found += [(r, shard.words(i, n), c) for r, i, c in zip(part, at[first].tolist(), counts.tolist())]
-            found.sort()
-            rows = [(r, pickle.dumps(build((p, c) for _, p, c in group))) for r, group in groupby(found, lambda x: x[0])]
+                at = at[first]
+                table = np.full((MOST_WORDS + 2, len(at)), -1)
+                table[0], table[-1] = shard.phrases(min(n, RANGE_WORDS))[0][at] % np.uint64(ranges), counts
+                for i in range(n):
+                    table[i + 1] = ids[at + i]
+                found.append(table)
+            table = np.concatenate(found, axis=1)
+            table = table[:, np.lexsort(table[-2::-1])]
+            rows = []
+            for a, b in pairwise(np.flatnonzero(np.diff(table[0], prepend=-1, append=-1)).tolist()):
+                listed = table[1:, a:b].T.tolist()
+                phrases = ((tuple([words[i] for i in row[:-1] if i >= 0]), row[-1]) for row in listed)
+                rows.append((int(table[0, a]), pickle.dumps(build(phrases))))
             rows.append((-1, None))
             yield pa.record_batch(
                 {
@@ -225,7 +247,8 @@ def phrase_automata(texts: DataFrame, least: int) -> tuple[DataFrame, DataFrame]
                 }
             )
 
-    table = stored(texts.mapInArrow(automata, "lang string, range int, words bigint, automaton binary"), "shard-automata")
+    with rows_per_batch(spark, TEXTS):
+        table = stored(texts.mapInArrow(automata, "lang string, range int, words bigint, automaton binary"), "shard-automata")
     totals = table.filter("range < 0").groupBy("lang").agg(F.sum("words").alias("n"))
 
     def unite(floor: int):
