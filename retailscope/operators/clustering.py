@@ -128,8 +128,14 @@ def _seed_centers(feats: DataFrame, k: int, seeds: Sequence[int]) -> list[np.nda
     return [np.array(c, dtype=np.float64) for c in chosen]
 
 
+def _farthest(feats: DataFrame, centers: np.ndarray, n: int) -> list[np.ndarray]:
+    """Up to ``n`` different points, farthest from their nearest center first; none that lie on one."""
+    far = feats.select(*Z_COLS, _nearest(centers)["d"].alias("d")).filter("d > 0").distinct()
+    return [np.array(row[:-1], dtype=np.float64) for row in far.orderBy(F.desc("d"), *Z_COLS).limit(n).collect()]
+
+
 def _lloyd_all(
-    feats: DataFrame, centers: list[np.ndarray], max_iter: int, tol: float = 1e-9
+    feats: DataFrame, centers: list[np.ndarray], tol: float = 1e-9
 ) -> tuple[list[np.ndarray], list[float], list[np.ndarray]]:
     """Lloyd iterations for all restarts together: one pass per iteration.
 
@@ -143,7 +149,7 @@ def _lloyd_all(
     active = list(range(len(centers)))
     inertia = [float("inf")] * len(centers)
     sizes = [np.zeros(k, dtype=np.int64) for _ in centers]
-    for _ in range(max_iter + 1):
+    while active:
         bc = spark.sparkContext.broadcast({r: centers[r] for r in active})
 
         def partial(batches, bc=bc):
@@ -187,6 +193,10 @@ def _lloyd_all(
         for r in active:
             inertia[r] = sse[r]  # cost of the assignment to the current centers
             sizes[r] = cnt[r]
+            empty = np.flatnonzero(cnt[r] == 0)
+            if len(empty):
+                for j, point in zip(empty, _farthest(feats, new[r], len(empty))):
+                    new[r][j] = point
             moved = float(np.max(np.abs(new[r] - centers[r])))
             centers[r] = new[r]
             # Means recomputed from an unchanged assignment differ only by
@@ -194,27 +204,24 @@ def _lloyd_all(
             if moved > tol:
                 still.append(r)
         active = still
-        if not active:
-            break
-    if active:
-        raise RuntimeError(f"k-means with k={k}: means of {len(active)} restarts still move after {max_iter} passes")
     return centers, inertia, sizes
 
 
 def kmeans(
-    features: DataFrame, k: int = 4, restarts: int = 10, seed: int = 42, max_iter: int = 300
+    features: DataFrame, k: int = 4, restarts: int = 10, seed: int = 42
 ) -> tuple[DataFrame, float]:
     """Best of ``restarts`` k-means runs (k-means++ seeding, Lloyd iterations to convergence).
 
     All restarts advance together, one aggregate per iteration.  The run with
     the lowest within-cluster sum of squares is kept; when it has converged
-    every customer is in the cluster of the nearest mean.  Clusters are
+    every customer is in the cluster of the nearest mean, and no cluster is empty
+    if there are ``k`` different customers.  Clusters are
     numbered 0..k-1 by ascending mean z_monetary, ties by size.  Returns
     (customer_id, cluster) and the within-cluster sum of squares.
     """
     feats = checkpoint(features.select("customer_id", *Z_COLS))
     seeds = [seed + r for r in range(restarts)]
-    centers, inertia, sizes = _lloyd_all(feats, _seed_centers(feats, k, seeds), max_iter)
+    centers, inertia, sizes = _lloyd_all(feats, _seed_centers(feats, k, seeds))
     best = int(np.argmin(inertia))
     c, n = centers[best], sizes[best]
     order = sorted(range(k), key=lambda j: (c[j][2], n[j], j))

@@ -57,7 +57,7 @@ class CustomerTableState:
         new = clean_lines(raw_batch, dedupe=True).withColumn(
             "invoice_month", F.date_format("invoice_date", "yyyy-MM")
         ).select("line_no", "invoice", "customer_id", "amount", "invoice_date", "country", "invoice_month")
-        seen = V.read_partitions(spark, self.lines_root, done)
+        seen = V.read_partitions(spark, self.lines_root, done, new)
         if seen is not None:
             months = [r[0] for r in new.select("invoice_month").distinct().collect()]
             seen = seen.filter(F.col("invoice_month").isin(months)).select("invoice_month", "line_no")
@@ -66,7 +66,7 @@ class CustomerTableState:
         added = V.read_version_rows(spark, self.lines_root, version, new)
 
         pairs = added.filter(F.col("invoice").isNotNull()).select("customer_id", "invoice").distinct()
-        seen_pairs = V.read_partitions(spark, self.invoices_root, done)
+        seen_pairs = V.read_partitions(spark, self.invoices_root, done, pairs)
         if seen_pairs is not None:
             pairs = pairs.join(seen_pairs.select("customer_id", "invoice"), ["customer_id", "invoice"], "left_anti")
         V.append_partition(pairs, self.invoices_root, version)

@@ -157,7 +157,7 @@ def stream_cohort_counts(
         V.append_partition(new, pairs_table, version)
         new = V.read_version_rows(spark, pairs_table, version, new)
         touched = new.select("customer_id").distinct()
-        old_pairs = V.read_partitions(spark, pairs_table, done)
+        old_pairs = V.read_partitions(spark, pairs_table, done, new)
         if old_pairs is None:
             result = cells(new)
         else:

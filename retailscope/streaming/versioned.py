@@ -95,13 +95,16 @@ def read_version_rows(spark: SparkSession, table_root: str, version: int, like:
     return spark.read.schema(schema).parquet(table_root).filter(F.col("v") == version).select(*like.columns)
 
 
-def read_partitions(spark: SparkSession, table_root: str, versions: list[int]) -> DataFrame | None:
+def read_partitions(spark: SparkSession, table_root: str, versions: list[int], like: DataFrame | None = None) -> DataFrame | None:
     """Rows of the given (committed) versions of a ``v``-partitioned table.
 
-    Partitions left by an attempt that never committed are never read.
+    Partitions left by an attempt that never committed are never read.  ``like`` has
+    the table's columns: without rows so far there may be no file that tells them.
     """
     from pyspark.sql import functions as F
+    from pyspark.sql import types as T
 
     if not versions or not exists(spark, table_root):
         return None
-    return spark.read.parquet(table_root).filter(F.col("v").isin(list(versions)))
+    reader = spark.read.schema(T.StructType([*like.schema.fields, T.StructField("v", T.IntegerType())])) if like is not None else spark.read
+    return reader.parquet(table_root).filter(F.col("v").isin(list(versions)))

@@ -27,10 +27,14 @@ def test_planted_clusters_are_recovered(spark):
     assert top == 3
 
 
-def test_unfinished_means_are_an_error(spark):
-    df, _ = planted(spark, spread=3)
-    with pytest.raises(RuntimeError, match="still move"):
-        K.kmeans(df.drop("truth"), 4, 2, 42, max_iter=1)
+def test_emptied_clusters_are_filled_again(spark):
+    """Two of the first centers lie far from all points, so nobody chooses them at first."""
+    df, _ = planted(spark)
+    start = np.array([[0, 0, 0], [10, 0, 0], [500, 500, 500], [-500, 0, 0]], dtype=float)
+    centers, inertia, sizes = K._lloyd_all(df, [start])
+    assert sizes[0].tolist() == [40] * 4 and inertia[0] < 160 * 3 * 0.3**2 * 1.3
+    same = df.limit(0).union(df.limit(1)).union(df.limit(1))
+    assert sorted(K._lloyd_all(same, [start])[2][0].tolist()) == [0, 0, 0, 2]
 
 
 def test_every_customer_is_nearest_to_its_own_mean(spark, data_root):

@@ -108,3 +108,15 @@ def test_restartable_ingest(spark, tmp_path):
         q.awaitTermination()
     got = jobs.ingested_lines(spark, table)
     frames_equal(got, C.dedupe_lines(all_lines(spark)), ["line_no"])
+
+
+def test_first_batches_without_clean_lines(spark, tmp_path):
+    """A state that has seen no clean line yet takes the next batch like any other."""
+    first, second = wave_rows()
+    state = CustomerTableState(spark, str(tmp_path / "state"))
+    dirty = [r for r in first if str(r[1]).startswith("C")]
+    assert state.apply(spark.createDataFrame(dirty, RETAIL_LINES_SCHEMA), 1).count() == 0
+    assert state.apply(spark.createDataFrame(dirty, RETAIL_LINES_SCHEMA), 2).count() == 0
+    merged = state.apply(spark.createDataFrame(first + second, RETAIL_LINES_SCHEMA), 3)
+    whole = R.build_customer_table(C.clean_lines(spark.createDataFrame(first + second, RETAIL_LINES_SCHEMA)))
+    frames_equal(merged, whole, ["customer_id"])
