@@ -175,7 +175,7 @@ def fit(texts: list[str | None], toxic: Iterable[int]) -> ToxicityModel:
 
     Half of the documents give the words' levels, the other half the score's curve, so that the
     curve sees evidence as weak as it is on new documents.  Without both labels every score is
-    the share of toxic ones.
+    the share of toxic ones, and close to 0 without any labels.
     """
     texts, toxic = [t or "" for t in texts], np.array(list(toxic), np.int64)
     half = np.empty(len(toxic), np.int64)  # of each label's documents
@@ -197,7 +197,7 @@ def fit(texts: list[str | None], toxic: Iterable[int]) -> ToxicityModel:
         model.emission, model.transition = fit_chain(np.array(rows[:SEQUENCES]), np.array(labels[:SEQUENCES]))
     x = np.array([model.tag(t)[0] for t in two]).reshape(-1, 4)
     y = toxic[half == 1]
-    rate = (toxic.sum() + 0.5) / (len(toxic) + 1)
+    rate = (toxic.sum() + 0.5) / (len(toxic) + 1) if len(toxic) else 0.01
     model.curve[0] = math.log(rate / (1 - rate))
     for _ in range(50 if len(set(y.tolist())) == 2 else 0):
         p = 1 / (1 + np.exp(-np.clip(x @ model.curve, -30, 30)))
