@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailscope.operators import history as H
-from retailscope.operators import offers, purchases, returns
+from retailscope.operators import offers, prediction, purchases, returns
 from retailscope.plans.inputs import clean, customers, raw_lines
 from retailscope.session import checkpoint, scratch_path
 
@@ -64,6 +65,12 @@ def product_offers(spark: SparkSession, data_dir: str, segment: str = "New Custo
     return _written(spark, offers.product_offers(clean(spark, data_dir, dedupe=False), chosen, n), "product_offers", out_dir)
 
 
+def predict_next_purchase(spark: SparkSession, data_dir: str, cutoff: datetime | None = None, out_dir: str | None = None) -> DataFrame:
+    """Each customer's chance of buying again within 90 days, to choose whom to win back."""
+    chances = prediction.next_purchase_chance(clean(spark, data_dir, dedupe=False), cutoff)
+    return _written(spark, chances, "next_purchase", out_dir)
+
+
 def net_returned_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Sale lines net of the units that were returned later; returns without a sale go to a table of their own."""
     out = out_dir or scratch_path(spark, "returns")
