@@ -53,6 +53,16 @@ def test_repeated_lines(spark):
     assert lines.repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_only_the_result_of_repeated_lines_stays(spark):
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(spark.sparkContext.getCheckpointDir())
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = lambda: {f.getPath().getName() for f in files.listStatus(folder)}
+    before = names()
+    rows = [(i, f"{words(12, i, 900)}\n{words(12, i // 2, 900)}") for i in range(40)]
+    assert lines.repeated_lines(spark.createDataFrame(rows, SCHEMA)).count() == 40
+    assert [n.rsplit("-", 1)[0] for n in names() - before] == ["repeated-lines"]
+
+
 def edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
