@@ -32,6 +32,7 @@ MOST_WORDS = 4
 RANGE_WORDS = 3
 SHARD_BYTES = 4 << 20  # of text whose phrases make up one automaton
 SLICE_BYTES = 1 << 19  # of text that is cut into words at once
+RANGE_BYTES = 16 << 20  # of text for each range of phrases, so that its automaton fits in a task
 FAN_IN = 256  # automata united in one task, more than two
 FILTER_BITS = 1 << 26
 TEXTS = 1000  # handed to Python at once
@@ -199,13 +200,18 @@ def _frequent_bits(texts: DataFrame, least: int) -> np.ndarray:
     return bits
 
 
-def phrase_automata(texts: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
+def range_count(texts: DataFrame) -> int:
+    """Ranges into which the phrases of these texts are cut: more for more text."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(shuffle_partitions(texts.sparkSession), -(-size // RANGE_BYTES))
+
+
+def phrase_automata(texts: DataFrame, least: int, ranges: int) -> tuple[DataFrame, DataFrame]:
     """Automata of all phrases of ``lang``, ``text`` that occur ``least`` times, and the number of words per language.
 
     The first table has ``lang``, ``range`` and ``automaton``, one row a range.
     """
     spark = texts.sparkSession
-    ranges = shuffle_partitions(spark)
     bits = spark.sparkContext.broadcast(_frequent_bits(texts, least))
 
     def frequent(keys: np.ndarray, lang: str) -> np.ndarray:
@@ -278,7 +284,8 @@ def collocations(docs: DataFrame, least: int = 30, within: float = 0.8) -> DataF
     other columns are not read.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text"))
-    automata, totals = phrase_automata(texts, least)
+    ranges = range_count(texts)
+    automata, totals = phrase_automata(texts, least, ranges)
 
     def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -292,7 +299,6 @@ def collocations(docs: DataFrame, least: int = 30, within: float = 0.8) -> DataF
     first, rest = F.array_join(F.slice(words, F.lit(1), F.col("k")), " "), F.array_join(F.slice(words, F.col("k") + 1, F.col("size")), " ")
     cuts = found.withColumn("k", F.explode(F.sequence(F.lit(1), F.col("size") - 1))).select("lang", "phrase", "a", "k", first.alias("first"), rest.alias("rest"))
     parts = cuts.select("lang", F.explode(F.array("first", "rest")).alias("part")).distinct()
-    ranges = shuffle_partitions(docs.sparkSession)
 
     @F.pandas_udf("int")
     def range_of(parts: pd.Series) -> pd.Series:

@@ -94,6 +94,15 @@ def test_collocations(spark, monkeypatch, fan_in, shard):
     assert phrases.collocations(table.limit(0)).count() == 0
 
 
+def test_more_text_is_cut_into_more_ranges(spark, monkeypatch):
+    rows = made_up_texts()
+    table = spark.createDataFrame(rows, "lang string, text string")
+    usual = phrases.range_count(table)
+    monkeypatch.setattr(phrases, "RANGE_BYTES", 300)
+    assert phrases.range_count(table) == -(-sum(len((t or "").encode()) for _, t in rows) // 300) > usual
+    assert {tuple(r) for r in phrases.collocations(table, 12).collect()} == brute_collocations(rows, 12)
+
+
 def test_automata_share_endings():
     counts = {(b"a",): 2, (b"a", b"c", b"d"): 1, (b"b", b"c", b"d"): 1, (b"b", b"c", b"e"): 4}
     automaton = phrases.build(sorted(counts.items()))
