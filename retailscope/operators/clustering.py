@@ -137,7 +137,7 @@ def _farthest(feats: DataFrame, centers: np.ndarray, n: int) -> list[np.ndarray]
 def _lloyd_all(
     feats: DataFrame, centers: list[np.ndarray], tol: float = 1e-9
 ) -> tuple[list[np.ndarray], list[float], list[np.ndarray]]:
-    """Lloyd iterations for all restarts together: one pass per iteration.
+    """Lloyd iterations for all restarts together, which may differ in their number of centers: one pass per iteration.
 
     Each partition assigns its customers to the nearest center of every
     active restart (vectorised) and emits per (restart, cluster) counts, sums
@@ -145,16 +145,15 @@ def _lloyd_all(
     means stop moving are done.  Returns centers, inertia and sizes.
     """
     spark = feats.sparkSession
-    k = len(centers[0])
     active = list(range(len(centers)))
     inertia = [float("inf")] * len(centers)
-    sizes = [np.zeros(k, dtype=np.int64) for _ in centers]
+    sizes = [np.zeros(len(c), dtype=np.int64) for c in centers]
     while active:
         bc = spark.sparkContext.broadcast({r: centers[r] for r in active})
 
         def partial(batches, bc=bc):
             cur = bc.value
-            acc = {r: (np.zeros(k, np.int64), np.zeros(k), np.zeros((k, 3))) for r in cur}
+            acc = {r: (np.zeros(len(c), np.int64), np.zeros(len(c)), np.zeros((len(c), 3))) for r, c in cur.items()}
             for pdf in batches:
                 if pdf.empty:
                     continue
@@ -163,13 +162,13 @@ def _lloyd_all(
                     d2 = _sq_dist(pts, c)
                     j = d2.argmin(axis=1)
                     n, sse, sums = acc[r]
-                    n += np.bincount(j, minlength=k)
-                    sse += np.bincount(j, weights=d2[np.arange(len(j)), j], minlength=k)
+                    n += np.bincount(j, minlength=len(c))
+                    sse += np.bincount(j, weights=d2[np.arange(len(j)), j], minlength=len(c))
                     for dim in range(3):
-                        sums[:, dim] += np.bincount(j, weights=pts[:, dim], minlength=k)
+                        sums[:, dim] += np.bincount(j, weights=pts[:, dim], minlength=len(c))
             for r, (n, sse, sums) in acc.items():
                 yield pd.DataFrame(
-                    {"r": r, "j": np.arange(k), "n": n, "sse": sse, "s0": sums[:, 0], "s1": sums[:, 1], "s2": sums[:, 2]}
+                    {"r": r, "j": np.arange(len(n)), "n": n, "sse": sse, "s0": sums[:, 0], "s1": sums[:, 1], "s2": sums[:, 2]}
                 )
 
         rows = (
@@ -182,7 +181,7 @@ def _lloyd_all(
         bc.unpersist()
         new = {r: centers[r].copy() for r in active}
         sse = {r: 0.0 for r in active}
-        cnt = {r: np.zeros(k, dtype=np.int64) for r in active}
+        cnt = {r: np.zeros(len(centers[r]), dtype=np.int64) for r in active}
         for row in rows:
             r, j, n = row["r"], row["j"], row["n"]
             sse[r] += row["sse"]
@@ -219,15 +218,25 @@ def kmeans(
     numbered 0..k-1 by ascending mean z_monetary, ties by size.  Returns
     (customer_id, cluster) and the within-cluster sum of squares.
     """
+    return kmeans_sweep(features, [k], restarts, seed)[0]
+
+
+def kmeans_sweep(
+    features: DataFrame, ks: Sequence[int], restarts: int = 10, seed: int = 42
+) -> list[tuple[DataFrame, float]]:
+    """What ``kmeans`` returns, for each number of clusters; all of them advance together."""
     feats = checkpoint(features.select("customer_id", *Z_COLS))
-    seeds = [seed + r for r in range(restarts)]
-    centers, inertia, sizes = _lloyd_all(feats, _seed_centers(feats, k, seeds))
-    best = int(np.argmin(inertia))
-    c, n = centers[best], sizes[best]
-    order = sorted(range(k), key=lambda j: (c[j][2], n[j], j))
-    c = c[order]
-    labelled = feats.select("customer_id", _nearest(c)["j"].cast("int").alias("cluster"))
-    return labelled, float(inertia[best])
+    # Centers are chosen one after the other, so those for fewer clusters are the first ones.
+    start = _seed_centers(feats, max(ks), [seed + r for r in range(restarts)])
+    centers, inertia, sizes = _lloyd_all(feats, [c[:k] for k in ks for c in start])
+    out = []
+    for i, k in enumerate(ks):
+        best = i * restarts + int(np.argmin(inertia[i * restarts : (i + 1) * restarts]))
+        c, n = centers[best], sizes[best]
+        order = sorted(range(k), key=lambda j: (c[j][2], n[j], j))
+        labelled = feats.select("customer_id", _nearest(c[order])["j"].cast("int").alias("cluster"))
+        out.append((labelled, float(inertia[best])))
+    return out
 
 
 def cluster_profile(cust: DataFrame, labels: DataFrame) -> DataFrame:

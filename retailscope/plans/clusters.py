@@ -47,10 +47,8 @@ def approx_silhouette(spark: SparkSession, data_dir: str, sample: int = 10_000)
 def k_sweep(spark: SparkSession, data_dir: str, ks=range(2, 11), restarts: int = 10, seed: int = 42) -> DataFrame:
     """Within-cluster sum of squares and silhouette of squared distances, over all customers, per k."""
     feats = checkpoint(K.standardise(customers(spark, data_dir)))
-    rows = []
-    for k in ks:
-        labels, wcss = K.kmeans(feats, k, restarts, seed)
-        rows.append((int(k), float(wcss), K.squared_silhouette(feats, labels)))
+    runs = K.kmeans_sweep(feats, list(ks), restarts, seed)
+    rows = [(int(k), wcss, K.squared_silhouette(feats, labels)) for k, (labels, wcss) in zip(ks, runs)]
     # The first k with the highest silhouette is flagged; the report still shows every k.
     scores = [r[2] for r in rows if r[2] is not None]
     best = next((r[0] for r in rows if scores and r[2] == max(scores)), None)

@@ -87,3 +87,16 @@ def test_cluster_names_follow_thresholds(spark):
     )
     names = {r["cluster"]: r["cluster_label"] for r in K.name_clusters(prof).collect()}
     assert names == {0: K.ULTRA_HIGH_VALUE, 1: K.HIGH_VALUE_ACTIVE, 2: K.MID_VALUE_ENGAGED, 3: K.LOST_INACTIVE}
+
+
+def test_numbers_of_clusters_advance_together(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    rows = [(f"c{i}", *map(float, rng.normal(size=3) + 4 * (i % 3))) for i in range(90)]
+    feats = spark.createDataFrame(rows, "customer_id string, z_recency double, z_frequency double, z_monetary double")
+    alone = [K.kmeans(feats, k, 3, 42) for k in (2, 3, 5)]
+    passes, lloyd = [], K._lloyd_all
+    monkeypatch.setattr(K, "_lloyd_all", lambda *args: passes.append(1) or lloyd(*args))
+    together = K.kmeans_sweep(feats, [2, 3, 5], 3, 42)
+    assert len(passes) == 1
+    for (a, cost_a), (b, cost_b) in zip(alone, together):
+        assert abs(cost_a - cost_b) < 1e-9 and sorted(a.collect()) == sorted(b.collect())
