@@ -40,6 +40,9 @@ def customer_history(lines: DataFrame) -> DataFrame:
     months = checkpoint(monthly_totals(lines))
     # One row per calendar month, however many lines there are.
     ends = months.groupBy("month").agg(F.max("last_ts").alias("last_ts")).orderBy("month").collect()
+    # A customer is in every snapshot from the first purchase on.
+    joined = months.groupBy("customer_id").agg(F.min("month").alias("month")).groupBy("month").count().collect()
+    rows = sum(new["count"] * sum(r["month"] >= new["month"] for r in ends) for new in joined)
     latest = accumulate((r["last_ts"] for r in ends), max)
     snapshots = [F.struct(F.lit(r["month"]).alias("month"), F.lit(ts.isoformat(sep=" ")).cast("timestamp_ntz").alias("last_ts")) for r, ts in zip(ends, latest)]
     snapshots = F.array(*snapshots) if snapshots else F.array().cast("array<struct<month:date,last_ts:timestamp_ntz>>")
@@ -61,7 +64,7 @@ def customer_history(lines: DataFrame) -> DataFrame:
     edges = rfm.groupBy("snapshot_month").agg(F.percentile("recency", F.array(*[F.lit(i / 5) for i in range(1, 5)])).alias("edges"))
     r_score = (5 - F.size(F.filter("edges", lambda e: F.col("recency") > e))).cast("int")
     scored = rfm.join(F.broadcast(edges), "snapshot_month").withColumn("r_score", r_score).withColumn("clv", clv_expr())
-    scored = add_rank_scores(scored, RANK_SCORES, within=["snapshot_month"], max_within=len(ends))
+    scored = add_rank_scores(scored, RANK_SCORES, rows, within=["snapshot_month"], max_within=len(ends))
     return scored.select("snapshot_month", *customer_columns())
 
 

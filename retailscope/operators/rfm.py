@@ -55,6 +55,8 @@ SEGMENT_ACTIONS = {
 }
 DEFAULT_ACTION = "Standard"
 
+LINES_PER_PARTITION = 500_000
+
 # Lifetime-value tiers, lowest quartile first.
 CLV_TIERS = ("Bronze", "Silver", "Gold", "Platinum")
 
@@ -125,11 +127,15 @@ def reference_literal(lines: DataFrame) -> Column:
 
 
 def lines_by_invoice(lines: DataFrame) -> DataFrame:
-    """Each line once with its exact ``amount``, ``last_ts`` and ``home``, partitioned by customer and invoice."""
+    """Each line once with its exact ``amount``, ``last_ts`` and ``home``, partitioned by customer and invoice.
+
+    More lines make more partitions, not larger ones, since each task sorts its lines in memory.
+    """
     home = F.when(F.col("country").isNotNull(), F.struct("line_no", "country"))
+    parts = max(lines.sparkSession.sparkContext.defaultParallelism, -(-lines.count() // LINES_PER_PARTITION))
     return (
         lines.select("customer_id", "invoice", "line_no", "quantity", "price", "invoice_date", "country")
-        .repartition("customer_id", "invoice")
+        .repartition(parts, "customer_id", "invoice")
         .withColumn("amount", exact_line_total("quantity", "price"))
         .groupBy("customer_id", "invoice", "line_no")
         .agg(

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from retailscope.operators import history, offers, purchases, returns
+from retailscope.operators import history, offers, purchases, returns, rfm
 from retailscope.operators.cleaning import clean_lines
 from retailscope.operators.rfm import build_customer_table
 from retailscope.plans import lifecycle
@@ -51,6 +51,12 @@ def test_history_of_late_countries_and_shared_invoices(spark):
     assert history.customer_history(clean_lines(made_up_lines(spark, []))).count() == 0
 
 
+def test_more_lines_make_more_partitions(spark, monkeypatch):
+    lines = clean_lines(made_up_lines(spark, [(i, str(i), "1", 1, i, None) for i in range(100)]))
+    monkeypatch.setattr(rfm, "LINES_PER_PARTITION", 5)
+    assert rfm.lines_by_invoice(lines).rdd.getNumPartitions() == 20
+
+
 def test_migration_and_backtest_add_up(spark, data_root, snapshots):
     table = snapshots.toPandas()
     sizes = table.groupby("snapshot_month").size()
