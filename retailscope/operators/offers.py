@@ -17,7 +17,7 @@ from retailscope.operators.ranking import ordinal_rank
 from retailscope.session import checkpoint
 
 RUN = 256  # products of an invoice that meet the others in one row
-CELLS = 1 << 22  # counts held by one task
+CELLS = 1 << 20  # counts held by one task
 CUSTOMERS = 20_000  # scored by one task
 
 
@@ -56,18 +56,21 @@ def product_offers(lines: DataFrame, customers: DataFrame, n: int = 10) -> DataF
     blocks = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(max(0, total - 1) // width).cast("long"))).alias("block")
 
     def score(pairs: pd.DataFrame, buyers: pd.DataFrame) -> pd.DataFrame:
-        out = []
+        products, found, sizes = [np.empty(0, np.int32)], [np.empty(0, np.int64)], []
         if len(pairs) and len(buyers):
             start = int(pairs["block"].iloc[0]) * width
             table = np.zeros((total, min(width, total - start)), np.int64)
             table[pairs["p"], pairs["q"] - start] = pairs["n"]
-            for customer, have in zip(buyers["customer_id"], buyers["own"]):
+            for have in buyers["own"]:
                 scores = table[have].sum(axis=0)
                 scores[[p - start for p in have if 0 <= p - start < len(scores)]] = 0
                 best = np.argsort(-scores, kind="stable")[:n]
                 best = best[scores[best] > 0]
-                out.append(pd.DataFrame({"customer_id": customer, "product": (best + start).astype("int32"), "score": scores[best]}))
-        return pd.concat(out) if out else pd.DataFrame({"customer_id": [], "product": [], "score": []})
+                products.append((best + start).astype(np.int32))
+                found.append(scores[best])
+                sizes.append(len(best))
+        who = buyers["customer_id"].repeat(sizes).to_numpy() if sizes else []
+        return pd.DataFrame({"customer_id": who, "product": np.concatenate(products), "score": np.concatenate(found)})
 
     pairs = counts.select("p", "q", "n", "block", part).groupBy("block", "part")
     buyers = own.withColumn("part", F.pmod(F.xxhash64("customer_id"), F.lit(parts)).cast("int")).select("*", blocks).groupBy("block", "part")
