@@ -7,9 +7,10 @@ result tables (see ``versioned``), so a restart resumes after the last
 committed micro-batch and a replayed micro-batch overwrites its own version:
 nothing is lost or counted twice.
 
-De-duplication of redelivered lines uses Spark's streaming ``dropDuplicates``
-state (kept in the checkpoint).  No watermark closes a month: late lines may
-arrive weeks after their invoice date and still update their own month.
+Redelivered lines are recognised by the line numbers of earlier micro-batches,
+which are kept as files by invoice month and not in memory.  No watermark closes
+a month: late lines may arrive weeks after their invoice date and still update
+their own month.
 """
 
 from __future__ import annotations
@@ -39,6 +40,24 @@ def read_line_stream(spark: SparkSession, landing_dir: str, max_files_per_trigge
     return reader.parquet(landing_dir)
 
 
+def _add_unseen(batch: DataFrame, table: str, version: int, done: list[int]) -> DataFrame:
+    """Write the lines of a micro-batch that no ``done`` version of ``table`` holds, each once, and return them.
+
+    Copies share their invoice date, so only the batch's own invoice months are read.
+    """
+    spark = batch.sparkSession
+    month = F.coalesce(F.date_format("invoice_date", "yyyy-MM"), F.lit("unknown")).alias("invoice_month")
+    new = batch.select("*", month).dropDuplicates(["line_no"])
+    seen = V.read_partitions(spark, table, done, new)
+    if seen is not None:
+        months = [r[0] for r in batch.select(month).distinct().collect()]
+        seen = seen.filter(F.col("invoice_month").isin(months)).select(F.col("line_no").alias("seen_no"))
+        new = new.join(seen, F.col("line_no").eqNullSafe(F.col("seen_no")), "left_anti")
+    # A few files a month, however many tasks there are.
+    V.append_partition(new.hint("rebalance", "invoice_month"), table, version, ("invoice_month",))
+    return V.read_version_rows(spark, table, version, new)
+
+
 def _run(stream_writer, checkpoint_dir: str, available_now: bool = True):
     q = stream_writer.option("checkpointLocation", checkpoint_dir)
     q = q.trigger(availableNow=True) if available_now else q.trigger(processingTime="1 second")
@@ -86,32 +105,28 @@ def stream_cleaning_funnel(
     spark: SparkSession, landing_dir: str, state_dir: str, max_files_per_trigger: int | None = None
 ):
     """Start the running funnel; removed lines go to ``state_dir/quarantine``."""
-    lines = read_line_stream(spark, landing_dir, max_files_per_trigger).dropDuplicates(["line_no"])
+    lines = read_line_stream(spark, landing_dir, max_files_per_trigger)
     counts_table = os.path.join(state_dir, "counts")
     quarantine = os.path.join(state_dir, "quarantine")
+    seen = os.path.join(state_dir, "seen")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        tagged = batch.withColumn("reason", first_failing_rule()).persist()
-        try:
-            V.append_partition(
-                tagged.filter(F.col("reason").isNotNull()).select(
-                    "line_no", "reason", "invoice", "quantity", "price", "customer_id", "country"
-                ),
-                quarantine,
-                version,
-            )
-            delta = tagged.agg(
-                F.count(F.lit(1)).alias("total"),
-                *[F.count_if(F.col("reason") == r).alias(f"removed_{r}") for r in RULES],
-            )
-            base = V.latest_before(spark, counts_table, version)
-            if base is not None:
-                old = V.read_snapshot(spark, counts_table, base)
-                delta = old.unionByName(delta).agg(*[F.sum(c).alias(c) for c in delta.columns])
-            V.write_snapshot(delta, counts_table, version)
-        finally:
-            tagged.unpersist()
+        done = [v for v in V.committed_versions(spark, counts_table) if v < version]
+        removed = ["line_no", "reason", "invoice", "quantity", "price", "customer_id", "country"]
+        # Lines that pass every rule leave only their number behind.
+        reason = first_failing_rule()
+        kept = [F.when(reason.isNotNull(), F.col(c)).alias(c) for c in removed[2:]]
+        tagged = _add_unseen(batch.select("line_no", "invoice_date", reason.alias("reason"), *kept), seen, version, done)
+        V.append_partition(tagged.filter(F.col("reason").isNotNull()).select(removed), quarantine, version)
+        delta = tagged.agg(
+            F.count(F.lit(1)).alias("total"),
+            *[F.count_if(F.col("reason") == r).alias(f"removed_{r}") for r in RULES],
+        )
+        if done:
+            old = V.read_snapshot(spark, counts_table, done[-1])
+            delta = old.unionByName(delta).agg(*[F.sum(c).alias(c) for c in delta.columns])
+        V.write_snapshot(delta, counts_table, version)
 
     writer = lines.writeStream.outputMode("append").foreachBatch(merge)
     return _run(writer, os.path.join(state_dir, "_checkpoint"))

@@ -120,3 +120,18 @@ def test_first_batches_without_clean_lines(spark, tmp_path):
     merged = state.apply(spark.createDataFrame(first + second, RETAIL_LINES_SCHEMA), 3)
     whole = R.build_customer_table(C.clean_lines(spark.createDataFrame(first + second, RETAIL_LINES_SCHEMA)))
     frames_equal(merged, whole, ["customer_id"])
+
+
+def test_line_numbers_are_not_kept_in_memory(spark, tmp_path):
+    """Copies are recognised after a restart, also in a batch of their own, without streaming state."""
+    landing, rows = str(tmp_path / "landing"), wave_rows()[0]
+    starts = {
+        "funnel": lambda: jobs.stream_cleaning_funnel(spark, landing + "/*/*.parquet", str(tmp_path / "funnel")),
+    }
+    for wave in ("first", "again"):
+        spark.createDataFrame(rows, RETAIL_LINES_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, wave))
+        for start in starts.values():
+            q = start()
+            q.awaitTermination()
+            assert q.lastProgress["numInputRows"] and not q.lastProgress["stateOperators"]
+    assert jobs.cleaning_funnel_result(spark, str(tmp_path / "funnel")).orderBy("step").first()["rows_in"] == len(rows)
