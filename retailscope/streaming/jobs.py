@@ -233,21 +233,29 @@ def start_line_ingest(
 ):
     """Land lines into a table partitioned by invoice month, each line_no once.
 
-    The file sink commits each micro-batch atomically in its log and the
-    de-duplication state lives in the checkpoint, so the job can be stopped
-    at any point and started again with the same result as one run.
+    A micro-batch counts once its number of lines is written, and one that was
+    interrupted is written anew, so the job can be stopped at any point and
+    started again with the same result as one run.
     """
-    lines = read_line_stream(spark, landing_dir, max_files_per_trigger).dropDuplicates(["line_no"])
-    writer = (
-        lines.withColumn("invoice_month", F.date_format("invoice_date", "yyyy-MM"))
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .partitionBy("invoice_month")
-        .option("path", table_dir)
-    )
-    return _run(writer, checkpoint_dir, available_now)
+    lines = read_line_stream(spark, landing_dir, max_files_per_trigger)
+    table, counts = _ingest_tables(table_dir)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        version = batch_id + 1
+        done = [v for v in V.committed_versions(spark, counts) if v < version]
+        added = _add_unseen(batch, table, version, done)
+        V.write_snapshot(added.agg(F.count(F.lit(1)).alias("lines")), counts, version)
+
+    return _run(lines.writeStream.outputMode("append").foreachBatch(merge), checkpoint_dir, available_now)
+
+
+def _ingest_tables(table_dir: str) -> tuple[str, str]:
+    return os.path.join(table_dir, "lines"), os.path.join(table_dir, "counts")
 
 
 def ingested_lines(spark: SparkSession, table_dir: str) -> DataFrame:
-    # Reading the folder of a file sink uses its commit log: only committed files.
-    return spark.read.parquet(table_dir).select(*[f.name for f in RETAIL_LINES_SCHEMA.fields])
+    """The lines of all finished micro-batches."""
+    table, counts = _ingest_tables(table_dir)
+    like = spark.createDataFrame([], RETAIL_LINES_SCHEMA).withColumn("invoice_month", F.lit(""))
+    found = V.read_partitions(spark, table, V.committed_versions(spark, counts), like)
+    return (like if found is None else found).select(*RETAIL_LINES_SCHEMA.names)

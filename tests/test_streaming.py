@@ -127,6 +127,7 @@ def test_line_numbers_are_not_kept_in_memory(spark, tmp_path):
     landing, rows = str(tmp_path / "landing"), wave_rows()[0]
     starts = {
         "funnel": lambda: jobs.stream_cleaning_funnel(spark, landing + "/*/*.parquet", str(tmp_path / "funnel")),
+        "ingest": lambda: jobs.start_line_ingest(spark, landing + "/*/*.parquet", str(tmp_path / "lines"), str(tmp_path / "progress")),
     }
     for wave in ("first", "again"):
         spark.createDataFrame(rows, RETAIL_LINES_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, wave))
@@ -135,3 +136,4 @@ def test_line_numbers_are_not_kept_in_memory(spark, tmp_path):
             q.awaitTermination()
             assert q.lastProgress["numInputRows"] and not q.lastProgress["stateOperators"]
     assert jobs.cleaning_funnel_result(spark, str(tmp_path / "funnel")).orderBy("step").first()["rows_in"] == len(rows)
+    assert sorted(r["line_no"] for r in jobs.ingested_lines(spark, str(tmp_path / "lines")).collect()) == [1, 2, 3, 4]
