@@ -7,14 +7,15 @@
   the run with the lowest within-cluster sum of squares is kept, so every
   customer ends in the cluster of the nearest mean.  Clusters are numbered by
   ascending mean spend.
-* Silhouette uses plain Euclidean distance.  It is computed against a bounded
-  set of reference customers at a time: that set (at most ``chunk`` points)
-  is broadcast and every partition of customers adds up its distances to it
-  in a vectorised pandas function, so memory never depends on the table size.
+* Silhouette uses plain Euclidean distance.  For the exact one customers are
+  dealt into blocks, and every pair of blocks is compared in a task of its own;
+  for a sample, the sampled customers are broadcast and compared with everyone.
+  Either way a task's memory does not depend on the table size.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -328,9 +329,9 @@ def _distance_sums(points: DataFrame, ref: np.ndarray, spark: SparkSession, bloc
     return out.groupBy("ref", "cluster").agg(F.sum("dsum").alias("dsum"))
 
 
-def _silhouette_of(refs: DataFrame, sums: DataFrame, sizes: DataFrame) -> DataFrame:
-    """s per reference point from its distance sums (refs: ref, own)."""
-    j = sums.join(F.broadcast(sizes), "cluster").join(F.broadcast(refs), "ref")
+def _silhouette_of(sums: DataFrame, sizes: DataFrame) -> DataFrame:
+    """s per reference point from its distance sums (ref, own, cluster, dsum)."""
+    j = sums.join(F.broadcast(sizes), "cluster")
     own = F.col("cluster") == F.col("own")
     per = j.groupBy("ref").agg(
         F.max(F.when(own, F.col("dsum"))).alias("own_sum"),
@@ -347,6 +348,67 @@ def _silhouette_of(refs: DataFrame, sums: DataFrame, sizes: DataFrame) -> DataFr
     return per.select("ref", s.alias("s"))
 
 
+def _tiles(labels: np.ndarray, size: int) -> list[tuple[int, int, int]]:
+    """(cluster, start, stop) of runs of at most ``size`` points of one cluster; the labels are sorted."""
+    starts = np.unique(labels, return_index=True)[1]
+    ends = [*starts[1:], len(labels)]
+    return [(c, i, min(i + size, end)) for c, (start, end) in enumerate(zip(starts, ends)) for i in range(start, end, size)]
+
+
+def _block_sums(a: pd.DataFrame, b: pd.DataFrame, both: bool) -> pd.DataFrame:
+    """Per point of ``a``, and of ``b`` if ``both``: the sums of distances to the other side's clusters.
+
+    A pair's distance is computed once and counts for both points.
+    """
+    a, b = a.sort_values("cluster"), b.sort_values("cluster")
+    za, zb = (np.ascontiguousarray(x[list(Z_COLS)].to_numpy(dtype=np.float64).T) for x in (a, b))
+    tiles_a, tiles_b = _tiles(a["cluster"].to_numpy(), 128), _tiles(b["cluster"].to_numpy(), 1024)
+    sums_a, sums_b = np.zeros((tiles_b[-1][0] + 1, len(a))), np.zeros((tiles_a[-1][0] + 1, len(b)))
+    room = np.empty((2, 128 * 1024))
+    for cluster_a, i, i_end in tiles_a:
+        for cluster_b, j, j_end in tiles_b:
+            shape = (i_end - i, j_end - j)
+            d, step = (x[: shape[0] * shape[1]].reshape(shape) for x in room)
+            np.square(np.subtract(za[0, i:i_end, None], zb[0, j:j_end], out=d), out=d)
+            for p, q in zip(za[1:], zb[1:]):
+                np.square(np.subtract(p[i:i_end, None], q[j:j_end], out=step), out=step)
+                np.add(d, step, out=d)
+            np.sqrt(d, out=d)
+            sums_a[cluster_b, i:i_end] += d.sum(axis=1)
+            if both:
+                sums_b[cluster_a, j:j_end] += d.sum(axis=0)
+    sides = [(a, b, sums_a), (b, a, sums_b)] if both else [(a, b, sums_a)]
+    return pd.concat(
+        pd.DataFrame({"point": x["point"].to_numpy(), "own": x["cluster"].to_numpy(), "clusters": [np.unique(y["cluster"])] * len(x), "dsums": list(sums.T)})
+        for x, y, sums in sides
+    )
+
+
+def _all_distance_sums(points: DataFrame, n: int, block: int) -> DataFrame:
+    """ref, own, cluster, dsum: for every point and cluster, the sum of distances to all its members.
+
+    Each point goes to every pair of blocks that its own block is part of.  Blocks hold about ``block`` points, or
+    fewer if that leaves executors without work.
+    """
+    blocks = max(-(-n // block), math.ceil(6 * math.sqrt(points.sparkSession.sparkContext.defaultParallelism)))
+    mine = F.pmod(F.xxhash64("point"), F.lit(blocks)).cast("int")
+    dealt = points.withColumn("mine", mine).withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    dealt = dealt.withColumn("low", F.least("mine", "other")).withColumn("high", F.greatest("mine", "other"))
+
+    def compare(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        low, high = key
+        a, b = pdf[pdf["mine"] == low], pdf[pdf["mine"] == high]
+        if a.empty or b.empty:
+            return pd.DataFrame({"point": [], "own": [], "clusters": [], "dsums": []})
+        return _block_sums(a, b, both=low != high)
+
+    # The number of partitions is given because small rows that take long would otherwise be put together in few tasks.
+    pairs = dealt.select("low", "high", "mine", "point", "cluster", *Z_COLS).repartition(blocks * (blocks + 1) // 2, "low", "high")
+    sums = pairs.groupBy("low", "high").applyInPandas(compare, "point long, own int, clusters array<int>, dsums array<double>")
+    each = sums.select(F.col("point").alias("ref"), "own", F.explode(F.arrays_zip("clusters", "dsums")).alias("x"))
+    return each.groupBy("ref", "own", F.col("x.clusters").alias("cluster")).agg(F.sum("x.dsums").alias("dsum"))
+
+
 def squared_silhouette(feats: DataFrame, labels: DataFrame) -> float | None:
     """Mean silhouette of all customers with squared distances, in time linear in their number.
 
@@ -359,41 +421,30 @@ def squared_silhouette(feats: DataFrame, labels: DataFrame) -> float | None:
 
 
 def silhouette(
-    features: DataFrame, labels: DataFrame, sample: int | None = None, chunk: int = 10_000, seed: int = 7
+    features: DataFrame, labels: DataFrame, sample: int | None = None, chunk: int = 200_000, seed: int = 7
 ) -> DataFrame:
     """Mean silhouette with Euclidean distance.
 
-    ``sample=None`` scores every customer (exact; reference points are taken
-    ``chunk`` at a time, so the work is quadratic but memory is bounded).  With
-    ``sample=m`` a uniform random sample of m customers (hash order, seeded) is
-    scored against everyone.  Returns one row: silhouette, scored, clusters.
+    ``sample=None`` scores every customer (exact; blocks of about ``chunk``
+    customers are compared pair by pair, so the work is quadratic but memory is
+    bounded).  With ``sample=m`` a uniform random sample of m customers (hash
+    order, seeded) is scored against everyone.  Returns one row: silhouette,
+    scored, clusters.
     """
     spark = features.sparkSession
-    pts = checkpoint(features.select("customer_id", *Z_COLS).join(labels, "customer_id"))
+    pts = features.select("customer_id", *Z_COLS).join(labels, "customer_id")
+    pts = checkpoint(pts.withColumn("point", F.monotonically_increasing_id()))
     sizes = pts.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
     n_clusters = sizes.count()
-    key = F.xxhash64(F.col("customer_id"), F.lit(seed))
-    if sample is not None:
-        chosen = pts.orderBy(key, "customer_id").limit(sample)
-        chunks = [chosen]
+    if sample is None:
+        sums = _all_distance_sums(pts, pts.count(), chunk)
     else:
-        n = pts.count()
-        parts = max(1, -(-n // chunk))
-        bucket = F.pmod(key, F.lit(parts))
-        chunks = [pts.filter(bucket == b) for b in range(parts)]
-    total, scored = 0.0, 0
-    for ch in chunks:
-        local = ch.select("customer_id", *Z_COLS, "cluster").collect()
-        if not local:
-            continue
-        ref = np.array([[r[z] for z in Z_COLS] for r in local], dtype=np.float64)
-        refs = spark.createDataFrame(
-            [(i, int(r["cluster"])) for i, r in enumerate(local)], "ref long, own int"
-        )
-        sums = _distance_sums(pts, ref, spark)
-        s = _silhouette_of(refs, sums, sizes).agg(F.sum("s").alias("t"), F.count(F.lit(1)).alias("c")).first()
-        total += s["t"] or 0.0
-        scored += s["c"]
+        key = F.xxhash64(F.col("customer_id"), F.lit(seed))
+        local = pts.orderBy(key, "customer_id").limit(sample).select(*Z_COLS, "cluster").collect()
+        ref = np.array([[r[z] for z in Z_COLS] for r in local], dtype=np.float64).reshape(-1, len(Z_COLS))
+        refs = spark.createDataFrame([(i, int(r["cluster"])) for i, r in enumerate(local)], "ref long, own int")
+        sums = _distance_sums(pts, ref, spark).join(F.broadcast(refs), "ref")
+    total, scored = _silhouette_of(sums, sizes).agg(F.sum("s"), F.count(F.lit(1))).first()
     value = (total / scored) if (scored and n_clusters >= 2) else None
     return spark.createDataFrame(
         [(value, scored, int(n_clusters))], "silhouette double, scored long, clusters int"

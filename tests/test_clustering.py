@@ -73,6 +73,23 @@ def test_silhouette_matches_brute_force(spark, chunk):
     assert got["scored"] == len(pts) and got["clusters"] == 3
 
 
+def test_exact_silhouette_keeps_customers_off_the_driver(spark, monkeypatch):
+    """However many blocks there are, only totals are collected."""
+    df, pts = planted(spark, per=15, spread=3.0)
+    labels = df.select("customer_id", F.col("truth").alias("cluster"))
+
+    collect, most = type(df).collect, []
+
+    def counted(self):
+        rows = collect(self)
+        most.append(len(rows))
+        return rows
+
+    monkeypatch.setattr(type(df), "collect", counted)
+    assert K.silhouette(df.drop("truth"), labels, chunk=20).first()["scored"] == len(pts)
+    assert max(most) == 1
+
+
 def test_sampled_silhouette_uses_the_sample_size(spark):
     df, _ = planted(spark, per=30)
     labels = df.select("customer_id", F.col("truth").alias("cluster"))
